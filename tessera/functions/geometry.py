@@ -195,6 +195,17 @@ def merc_point(lon: float, lat: float):
     return float(x), float(y)
 
 
+def utc_date_sql(ts: str) -> str:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return f"to_date(to_utc_timestamp({ts}, current_timezone()))"
+
+
+def inverse_point(x: float, y: float):
+    """lon / lat of one web-mercator point, computed on the driver."""
+    return (float(np.degrees(x / EARTH_RADIUS)),
+            float(np.degrees(2 * np.arctan(np.exp(y / EARTH_RADIUS)) - np.pi / 2)))
+
+
 # ---------------------------------------------------------------- predicates (SQL expressions)
 
 
