@@ -83,3 +83,60 @@ def parcel_id_presence(spark: SparkSession, folder: str) -> DataFrame:
     load(spark, folder, "parcels").createOrReplaceTempView("parcels")
     load(spark, folder, "parcel_changes").createOrReplaceTempView("parcel_changes")
     return spark.sql(ID_PRESENCE_SQL)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Independent formulations used by the tests: the same state written with window functions.
+
+# The parcel table after all changes with sequence_number <= {max_seq} (use a large number for all).
+PARCEL_STATE_REFERENCE_SQL = """
+WITH ch AS (
+  SELECT DISTINCT parcel_id, sequence_number, committed_at, lower(trim(op)) AS op,
+         apn, land_use, assessed_value, year_built, geometry
+  FROM parcel_changes WHERE sequence_number <= {max_seq} AND committed_at <= {max_ts}
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY sequence_number DESC) AS rn FROM ch)
+  WHERE rn = 1
+),
+base AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY recorded_at) AS rn FROM parcels)
+  WHERE rn = 1
+)
+SELECT coalesce(l.parcel_id, b.parcel_id) AS parcel_id,
+       CASE WHEN l.parcel_id IS NULL THEN b.apn ELSE l.apn END AS apn,
+       CASE WHEN l.parcel_id IS NULL THEN b.land_use ELSE l.land_use END AS land_use,
+       CASE WHEN l.parcel_id IS NULL THEN b.assessed_value ELSE l.assessed_value END AS assessed_value,
+       CASE WHEN l.parcel_id IS NULL THEN b.year_built ELSE l.year_built END AS year_built,
+       CASE WHEN l.parcel_id IS NULL THEN b.geometry ELSE l.geometry END AS geometry,
+       CASE WHEN l.parcel_id IS NULL THEN 1 ELSE l.sequence_number END AS last_sequence,
+       CASE WHEN l.parcel_id IS NULL THEN b.recorded_at ELSE l.committed_at END AS updated_at
+FROM base b FULL OUTER JOIN last l ON b.parcel_id = l.parcel_id
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
+
+# Commits with distinct changed parcels per op and the live parcel count after each commit.
+SNAPSHOT_LIST_REFERENCE_SQL = """
+WITH ch AS (
+  SELECT DISTINCT parcel_id, snapshot_id, sequence_number, committed_at, lower(trim(op)) AS op FROM parcel_changes
+),
+commits AS (
+  SELECT snapshot_id, sequence_number, committed_at,
+         count(DISTINCT CASE WHEN op = 'insert' THEN parcel_id END) AS inserts,
+         count(DISTINCT CASE WHEN op = 'update' THEN parcel_id END) AS updates,
+         count(DISTINCT CASE WHEN op = 'delete' THEN parcel_id END) AS deletes
+  FROM ch GROUP BY snapshot_id, sequence_number, committed_at
+),
+keys AS (SELECT DISTINCT parcel_id FROM parcels UNION SELECT DISTINCT parcel_id FROM ch),
+live AS (
+  SELECT c.sequence_number, count(*) AS live_parcels
+  FROM commits c CROSS JOIN keys k
+  WHERE coalesce((SELECT x.op <> 'delete' FROM ch x WHERE x.parcel_id = k.parcel_id
+                    AND x.sequence_number <= c.sequence_number ORDER BY x.sequence_number DESC LIMIT 1),
+                 k.parcel_id IN (SELECT parcel_id FROM parcels))
+  GROUP BY c.sequence_number
+)
+SELECT c.snapshot_id, c.sequence_number, c.committed_at, c.inserts, c.updates, c.deletes,
+       coalesce(l.live_parcels, 0) AS live_parcels
+FROM commits c LEFT JOIN live l USING (sequence_number)
+"""
