@@ -65,22 +65,28 @@ def materialize(spark: SparkSession, df: DataFrame, result_name: str, namespace:
                 overwrite: bool = True) -> DataFrame:
     """Write ``df`` as table ``namespace.result_name`` and return (table_name, row_count).
 
-    The namespace is created if missing. Rows go first to a staging table; only a complete write is
-    renamed into place, so readers never see a half-written table. With ``overwrite=False`` an
-    existing table is an error and is left unchanged. The row count is observed during the write,
-    with no second scan."""
-    full = f"{namespace}.{result_name}"
+    The namespace is created if missing. Rows are written to a new folder under the warehouse; only
+    a complete write is then attached to the table name (a metadata change), so readers never see a
+    half-written table and the previous version's files are left untouched. With
+    ``overwrite=False`` an existing table is an error and stays unchanged. The row count is observed
+    during the write."""
+    full = f"`{namespace}`.`{result_name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    exists = spark.catalog.tableExists(result_name, namespace)
+    exists = spark.catalog.tableExists(f"{namespace}.{result_name}")
     if exists and not overwrite:
-        raise ValueError(f"table {full} exists and overwrite is false")
-    staging = f"{namespace}.`_staging_{result_name}_{uuid.uuid4().hex[:12]}`"
+        raise ValueError(f"table {namespace}.{result_name} exists and overwrite is false")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = f"{warehouse}/{namespace}.db/{result_name}/v-{uuid.uuid4().hex}"
     obs = Observation("materialize")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").saveAsTable(staging)
-    if exists:
-        spark.sql(f"DROP TABLE `{namespace}`.`{result_name}`")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO `{namespace}`.`{result_name}`")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     written = obs.get["rows"]
-    out = spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
-    return out.select(F.lit(full).alias("table_name"),
+    if exists and spark.catalog.getTable(f"{namespace}.{result_name}").tableType == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {full}")
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE {full}")
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+    out = spark.table(f"{namespace}.{result_name}").agg(F.count(F.lit(1)).alias("row_count"))
+    return out.select(F.lit(f"{namespace}.{result_name}").alias("table_name"),
                       F.when(F.col("row_count") == F.lit(written), F.col("row_count")).cast("long").alias("row_count"))

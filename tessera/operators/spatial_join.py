@@ -33,10 +33,24 @@ def side_stats(df: DataFrame, shape_col: str) -> dict:
     ext = F.greatest(s.xmax - s.xmin, s.ymax - s.ymin)
     r = (df.where(s.isNotNull() & s.kind.isNotNull() & s.xmin.isNotNull())
          .agg(F.count(F.lit(1)).alias("n"), F.sum(s.nverts).alias("v"),
-              F.percentile_approx(ext, 0.5).alias("med"), F.max(ext).alias("mx"))
+              F.percentile_approx(ext, 0.5).alias("med"), F.max(ext).alias("mx"),
+              F.collect_set(F.floor(F.log2(F.greatest(ext, F.lit(1e-300))))).alias("octaves"))
          .collect()[0])
     return {"rows": r["n"] or 0, "vertices": r["v"] or 0, "median_extent": r["med"] or 0.0,
-            "max_extent": r["mx"] or 0.0}
+            "max_extent": r["mx"] or 0.0, "octaves": sorted(r["octaves"] or [])}
+
+
+def candidate_levels(stats: dict, cell: float, max_cells: int) -> list[int]:
+    """Grid levels that polygons can be registered at, from the octaves of their extents (a superset
+    of the levels in use, found without another pass over the polygons)."""
+    def level(span: int) -> int:
+        return max(0, math.ceil(math.log2(span / math.sqrt(max_cells))))
+
+    out = set()
+    for e in stats.get("octaves") or [0]:
+        # a box of extent w covers floor(w / cell) + 1 or + 2 cells per axis
+        out.update(range(level(math.floor(2.0 ** e / cell) + 1), level(math.floor(2.0 ** (e + 1) / cell) + 2) + 1))
+    return sorted(out) or [0]
 
 
 def pick_cell(stats: dict, floor: float = 1e-6) -> float:
@@ -84,7 +98,7 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polys: DataFrame, shap
     indexed = (valid.withColumn("_lvl", lvl)
                .withColumn("_cell", F.explode(_cover(shape_col, F.lit(cell) * F.pow(F.lit(2.0), F.col("_lvl")))))
                .withColumn("_cx", F.col("_cell.cx")).withColumn("_cy", F.col("_cell.cy")).drop("_cell"))
-    levels = sorted(r[0] for r in indexed.select("_lvl").distinct().collect()) or [0]
+    levels = candidate_levels(stats, cell, max_cells)
     keys = F.array(*[
         F.struct(F.lit(L).alias("lvl"),
                  F.floor(F.col(x) / F.lit(cell * 2.0 ** L)).alias("cx"),
