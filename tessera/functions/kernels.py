@@ -269,6 +269,11 @@ def _oriented(rings, tol):
     return [r if o > 0 else r[::-1].copy() for r, o in zip(rings, _ring_orientation(rings, tol))]
 
 
+def _box_of_edges(e):
+    return (min(e[:, 0].min(), e[:, 2].min()), min(e[:, 1].min(), e[:, 3].min()),
+            max(e[:, 0].max(), e[:, 2].max()), max(e[:, 1].max(), e[:, 3].max()))
+
+
 def _bbox_of(rings):
     v = np.concatenate(rings)
     return v[:, 0].min(), v[:, 1].min(), v[:, 0].max(), v[:, 1].max()
@@ -301,11 +306,21 @@ def union_pieces(polys, clip=None):
     E = np.vstack(edges)
     own = np.concatenate(owner)
     boxes = [_bbox_of(p) for p in polys]
-    groups = [np.nonzero(own == i)[0] for i in range(npoly)] + ([np.nonzero(own == -1)[0]] if clip is not None else [])
-    gboxes = boxes + ([tuple(clip)] if clip is not None else [])
+    # with a clip box only edges meeting the box can bound the clipped union; the others are still
+    # used (below) to decide whether a point is inside their polygon
+    active = np.ones(len(E), dtype=bool)
+    if clip is not None:
+        x0, y0, x1, y1 = clip
+        active = ((np.minimum(E[:, 0], E[:, 2]) <= x1 + tol) & (np.maximum(E[:, 0], E[:, 2]) >= x0 - tol)
+                  & (np.minimum(E[:, 1], E[:, 3]) <= y1 + tol) & (np.maximum(E[:, 1], E[:, 3]) >= y0 - tol))
+    groups_all = [np.nonzero(own == i)[0] for i in range(npoly)]
+    groups = [g[active[g]] for g in groups_all] + ([np.nonzero(own == -1)[0]] if clip is not None else [])
+    gboxes = [(_box_of_edges(E[g]) if len(g) else None) for g in groups[:npoly]] + \
+        ([tuple(clip)] if clip is not None else [])
+    keep_groups = [k for k, b in enumerate(gboxes) if b is not None]
     # split points per edge: list of (param, x, y)
     splits = [[(0.0, E[k, 0], E[k, 1]), (1.0, E[k, 2], E[k, 3])] for k in range(len(E))]
-    order = np.argsort([b[0] for b in gboxes])
+    order = sorted(keep_groups, key=lambda k: gboxes[k][0])
     for ai in range(len(order)):
         ga = order[ai]
         ba = gboxes[ga]
@@ -318,7 +333,7 @@ def union_pieces(polys, clip=None):
                 continue
             _add_splits(E, groups[ga], groups[gb], splits, tol)
     pieces, pown = [], []
-    for k in range(len(E)):
+    for k in np.nonzero(active)[0]:
         sp = sorted(splits[k])
         for m in range(len(sp) - 1):
             (t0, ax, ay), (t1, bx, by) = sp[m], sp[m + 1]
@@ -341,7 +356,7 @@ def union_pieces(polys, clip=None):
         if not near.any():
             continue
         idx = np.nonzero(near)[0]
-        ej = E[groups[j]]
+        ej = E[groups_all[j]]
         cls = classify_points(mx[idx], my[idx], ej, tol)
         poly_piece = O[idx] >= 0
         inside = cls == 2

@@ -106,3 +106,13 @@ def dbscan(points: DataFrame, key: str, x: str, y: str, eps: float, min_points:
 def building_clusters(spark: SparkSession, folder: str, eps: float = 30.0, min_points: int = 5) -> DataFrame:
     cur = located_mercator(current_buildings(spark, folder).select("building_id", "geometry")).where(F.col("x").isNotNull())
     return dbscan(cur, "building_id", "x", "y", eps, min_points)
+
+
+# One row per building: latest updated_at, then greatest source, then greatest height (null lowest).
+CURRENT_BUILDINGS_REFERENCE_SQL = """
+SELECT building_id, parcel_id, name, type, height_m, floors, geometry, source, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY building_id
+                                   ORDER BY updated_at DESC, source DESC, height_m DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM buildings))
+WHERE rn = 1
+"""

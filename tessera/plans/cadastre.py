@@ -140,3 +140,33 @@ SELECT c.snapshot_id, c.sequence_number, c.committed_at, c.inserts, c.updates, c
        coalesce(l.live_parcels, 0) AS live_parcels
 FROM commits c LEFT JOIN live l USING (sequence_number)
 """
+
+# Parcels added, removed or changed between the states at sequence numbers {seq_a} and {seq_b}.
+SNAPSHOT_DIFF_REFERENCE_SQL = """
+WITH a AS ({state_a}), b AS ({state_b})
+SELECT coalesce(b.parcel_id, a.parcel_id) AS parcel_id,
+       CASE WHEN a.parcel_id IS NULL THEN 'added' WHEN b.parcel_id IS NULL THEN 'removed' ELSE 'changed' END
+         AS change_type,
+       a.assessed_value AS old_value, b.assessed_value AS new_value
+FROM a FULL OUTER JOIN b ON a.parcel_id = b.parcel_id
+WHERE a.parcel_id IS NULL OR b.parcel_id IS NULL
+   OR a.apn IS DISTINCT FROM b.apn OR a.land_use IS DISTINCT FROM b.land_use
+   OR a.assessed_value IS DISTINCT FROM b.assessed_value OR a.year_built IS DISTINCT FROM b.year_built
+   OR a.geometry IS DISTINCT FROM b.geometry
+"""
+
+
+def parcel_state_reference_sql(max_seq: str = "9223372036854775807",
+                               max_ts: str = "TIMESTAMPTZ '9999-12-31 00:00:00+00'") -> str:
+    return PARCEL_STATE_REFERENCE_SQL.format(max_seq=max_seq, max_ts=max_ts)
+
+
+def snapshot_diff_reference_sql(seq_a: int = 10, seq_b: int = 30) -> str:
+    return SNAPSHOT_DIFF_REFERENCE_SQL.format(state_a=parcel_state_reference_sql(str(seq_a)),
+                                              state_b=parcel_state_reference_sql(str(seq_b)))
+
+
+# The state at the latest commit whose sequence number is at most 20.
+STATE_AT_COMMIT_20_REFERENCE_SQL = parcel_state_reference_sql(
+    "(SELECT max(sequence_number) FROM parcel_changes WHERE sequence_number <= 20)")
+STATE_AT_MOMENT_REFERENCE_SQL = parcel_state_reference_sql(max_ts="TIMESTAMPTZ '2025-12-01 00:00:00+00'")

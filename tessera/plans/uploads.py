@@ -26,3 +26,16 @@ def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_pings(spark: SparkSession, folder: str) -> DataFrame:
     return I.clean_pings(load(spark, folder, "pings"))
+
+
+# Clean pings: one row per ping_id, impossible fixes removed, normalized provider and speed,
+# web-mercator coordinates and the UTC event date.
+CLEAN_PINGS_REFERENCE_SQL = """
+SELECT ping_id, device_id, ts, received_at, lon, lat, lower(trim(provider)) AS provider,
+       CASE WHEN speed_kmh < 0 THEN NULL ELSE speed_kmh END AS speed_kmh,
+       6378137.0 * radians(lon) AS x, 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y,
+       CAST(timezone('UTC', ts) AS DATE) AS event_date
+FROM (SELECT DISTINCT ON (ping_id) * FROM pings)
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lon = 0 AND lat = 0)
+"""
