@@ -111,8 +111,13 @@ def _split_params(ea: np.ndarray, eb: np.ndarray, tol: float):
 
 def _pieces(edges: np.ndarray, rid: np.ndarray, params, tol: float):
     """Pieces (x1, y1, x2, y2, ring) of every edge between consecutive split parameters."""
-    out = []
-    for k, ps in enumerate(params):
+    if not len(edges):
+        return np.zeros((0, 5))
+    split = np.array([len(ps) > 2 for ps in params], dtype=bool)
+    whole = ~split & (np.hypot(edges[:, 2] - edges[:, 0], edges[:, 3] - edges[:, 1]) > tol)
+    out = [tuple(r) for r in np.column_stack([edges[whole], rid[whole]])]
+    for k in np.nonzero(split)[0]:
+        ps = params[k]
         ts = np.unique(np.asarray(ps))
         a, b = edges[k, :2], edges[k, 2:]
         d = b - a

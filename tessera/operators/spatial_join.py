@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import pip_sql
+from tessera.session import spread
 
 # Broadcast bounds for the polygon side: checked on the data before a broadcast hint is given.
 BROADCAST_MAX_ROWS = 200_000
@@ -104,7 +105,7 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polys: DataFrame, shap
                  F.floor(F.col(x) / F.lit(cell * 2.0 ** L)).alias("cx"),
                  F.floor(F.col(y) / F.lit(cell * 2.0 ** L)).alias("cy"))
         for L in levels])
-    pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull()
+    pts = (spread(points).where(F.col(x).isNotNull() & F.col(y).isNotNull()
                         & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
            .withColumn("_k", F.explode(keys))
            .withColumn("_lvl", F.col("_k.lvl")).withColumn("_cx", F.col("_k.cx")).withColumn("_cy", F.col("_k.cy"))

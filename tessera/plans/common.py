@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import point_xy, shape
-from tessera.session import ship_package
+from tessera.session import ship_package, spread
 from tessera.sources.tables import read_table
 
 
@@ -17,12 +17,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def with_point(df: DataFrame, geom: str = "geometry", lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add lon / lat decoded from a WKB point column (null when null, empty or unreadable)."""
-    return (df.withColumn("_pt", point_xy(geom))
+    return (spread(df).withColumn("_pt", point_xy(geom))
             .withColumn(lon, F.col("_pt.x")).withColumn(lat, F.col("_pt.y")).drop("_pt"))
 
 
 def with_shape(df: DataFrame, geom: str = "geometry", name: str = "shape") -> DataFrame:
-    return df.withColumn(name, shape(geom))
+    return spread(df).withColumn(name, shape(geom))
 
 
 def norm_text(col: str):

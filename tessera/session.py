@@ -71,3 +71,20 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for an expensive per-row stage: at least the shuffle setting and twice the cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 2)
+
+
+def spread(df, force: bool = False):
+    """Round-robin ``df`` over the cluster before an expensive per-row stage (Python kernels, long
+    edge loops) when its current partitioning is too coarse to keep every core busy, e.g. a table
+    held in a few large files or rows gathered by a small shuffle. Inputs that already have enough
+    partitions pass through without a shuffle unless ``force`` is set (used after joins whose small
+    output adaptive execution would otherwise merge into a single task)."""
+    spark = df.sparkSession
+    if force or df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return df.repartition(work_partitions(spark))
+    return df

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import wkb as W
 from tessera.functions.geometry import merc_x_sql, merc_y_sql, utc_date_sql
+from tessera.session import spread
 
 FORMATS = ("wkt", "wkb", "lonlat")
 
@@ -100,7 +101,7 @@ def point_wkb_udf(lon: pd.Series, lat: pd.Series) -> pd.Series:
 
 def _distinct_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload id (rows sharing an id are copies) with the normalized format."""
-    return uploads.dropDuplicates(["upload_id"]).withColumn("_fmt", F.lower(F.trim("format")))
+    return spread(uploads.dropDuplicates(["upload_id"]), force=True).withColumn("_fmt", F.lower(F.trim("format")))
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
