@@ -82,23 +82,77 @@ def _cover(shape_col: str, cell_col: Column) -> Column:
                                                         lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
+EDGES_SQL = """filter(transform(sequence(0, greatest(size({s}.xs) - 2, 0)), i ->
+    IF(size({s}.xs) > 1 AND {s}.rid[i] = {s}.rid[i + 1],
+       named_struct('xa', {s}.xs[i], 'ya', {s}.ys[i], 'xb', {s}.xs[i + 1], 'yb', {s}.ys[i + 1]), NULL)),
+    e -> e IS NOT NULL)"""
+
+# Edges that can cross a rightward ray from a point of the cell: inside the cell's horizontal band and
+# reaching at least its left side.
+BAND_SQL = """filter(_edges, e -> greatest(e.ya, e.yb) >= _y0 AND least(e.ya, e.yb) <= _y1
+    AND greatest(e.xa, e.xb) >= _x0)"""
+
+# Does an edge meet the closed cell box? Box overlap, and the four corners not all on one side.
+TOUCH_SQL = """exists(_band, e -> least(e.xa, e.xb) <= _x1 AND greatest(e.xa, e.xb) >= _x0
+    AND least(e.ya, e.yb) <= _y1 AND greatest(e.ya, e.yb) >= _y0
+    AND NOT (
+      ((e.xb - e.xa) * (_y0 - e.ya) - (_x0 - e.xa) * (e.yb - e.ya) > 0 AND (e.xb - e.xa) * (_y0 - e.ya) - (_x1 - e.xa) * (e.yb - e.ya) > 0
+       AND (e.xb - e.xa) * (_y1 - e.ya) - (_x0 - e.xa) * (e.yb - e.ya) > 0 AND (e.xb - e.xa) * (_y1 - e.ya) - (_x1 - e.xa) * (e.yb - e.ya) > 0)
+      OR
+      ((e.xb - e.xa) * (_y0 - e.ya) - (_x0 - e.xa) * (e.yb - e.ya) < 0 AND (e.xb - e.xa) * (_y0 - e.ya) - (_x1 - e.xa) * (e.yb - e.ya) < 0
+       AND (e.xb - e.xa) * (_y1 - e.ya) - (_x0 - e.xa) * (e.yb - e.ya) < 0 AND (e.xb - e.xa) * (_y1 - e.ya) - (_x1 - e.xa) * (e.yb - e.ya) < 0)))"""
+
+
+def band_pip_sql(px: str, py: str) -> str:
+    """Point-in-polygon code (2 inside, 1 on an edge, 0 outside) from a cell's band edges: a rightward
+    ray from a point of the cell can only cross edges of the cell's band that reach its left side, so
+    the even-odd count over the band is exact. Cells no edge touches carry their answer in _inside."""
+    cross = f"((e.xb - e.xa) * ({py} - e.ya) - ({px} - e.xa) * (e.yb - e.ya))"
+    return f"""(CASE WHEN NOT _touch THEN IF(_inside, 2, 0)
+      ELSE aggregate(_band, named_struct('c', false, 'e', false), (a, e) -> named_struct(
+          'c', a.c != (((e.ya > {py}) != (e.yb > {py})) AND ({cross} * signum(e.yb - e.ya) > 0)),
+          'e', a.e OR ({cross} = 0 AND {px} BETWEEN least(e.xa, e.xb) AND greatest(e.xa, e.xb)
+                       AND {py} BETWEEN least(e.ya, e.yb) AND greatest(e.ya, e.yb))),
+        a -> IF(a.e, 1, IF(a.c, 2, 0))) END)"""
+
+
+def polygon_cell_index(polys: DataFrame, shape_col: str, cell: float, max_cells: int) -> DataFrame:
+    """(polygon row, level, cx, cy) for every grid cell its box touches, with the cell's band edges.
+    A cell that no edge touches is wholly inside or wholly outside: inside cells keep only a flag,
+    outside cells are dropped, so interior points need no edge loop at all."""
+    s = F.col(shape_col)
+    valid = polys.where(s.isNotNull() & s.kind.isNotNull() & s.status.isNull() & s.xmin.isNotNull())
+    lvl = _level_expr(shape_col, cell, max_cells)
+    idx = (valid.withColumn("_lvl", lvl)
+           .withColumn("_edges", F.expr(EDGES_SQL.format(s=shape_col)))
+           .withColumn("_cell", F.explode(_cover(shape_col, F.lit(cell) * F.pow(F.lit(2.0), F.col("_lvl")))))
+           .withColumn("_cx", F.col("_cell.cx")).withColumn("_cy", F.col("_cell.cy")).drop("_cell")
+           .withColumn("_cs", F.lit(cell) * F.pow(F.lit(2.0), F.col("_lvl")))
+           .withColumn("_x0", F.col("_cx") * F.col("_cs")).withColumn("_x1", (F.col("_cx") + 1) * F.col("_cs"))
+           .withColumn("_y0", F.col("_cy") * F.col("_cs")).withColumn("_y1", (F.col("_cy") + 1) * F.col("_cs"))
+           .withColumn("_band", F.expr(BAND_SQL)).drop("_edges")
+           .withColumn("_touch", F.expr(TOUCH_SQL)))
+    centre = F.expr(pip_sql(shape_col, "(_x0 + _x1) / 2.0D", "(_y0 + _y1) / 2.0D"))
+    idx = idx.withColumn("_inside", F.when(~F.col("_touch"), centre == 2).otherwise(F.lit(False)))
+    idx = idx.where(F.col("_touch") | F.col("_inside"))
+    idx = idx.withColumn("_band", F.when(F.col("_touch"), F.col("_band")).otherwise(F.array().cast(
+        "array<struct<xa:double,ya:double,xb:double,yb:double>>")))
+    return idx.drop(shape_col, "_cs", "_x0", "_x1", "_y0", "_y1")
+
+
 def points_in_polygons(points: DataFrame, x: str, y: str, polys: DataFrame, shape_col: str = "shape",
                        mode: str = "interior", cell: float | None = None, max_cells: int = 64,
                        stats: dict | None = None) -> DataFrame:
     """Pairs (point row, polygon row) where the point is in the polygon.
 
     ``mode='interior'``: strictly inside by the even-odd rule, not on an edge.
-    ``mode='region'``: inside or on an edge. Column names of the two sides must not clash.
-    Null, empty and undecodable shapes, and null coordinates, never match.
+    ``mode='region'``: inside or on an edge. Column names of the two sides must not clash; the
+    polygon side's shape column is not carried into the output. Null, empty and undecodable shapes,
+    and null coordinates, never match.
     """
     stats = stats or side_stats(polys, shape_col)
     cell = cell or pick_cell(stats)
-    s = F.col(shape_col)
-    valid = polys.where(s.isNotNull() & s.kind.isNotNull() & s.status.isNull() & s.xmin.isNotNull())
-    lvl = _level_expr(shape_col, cell, max_cells)
-    indexed = (valid.withColumn("_lvl", lvl)
-               .withColumn("_cell", F.explode(_cover(shape_col, F.lit(cell) * F.pow(F.lit(2.0), F.col("_lvl")))))
-               .withColumn("_cx", F.col("_cell.cx")).withColumn("_cy", F.col("_cell.cy")).drop("_cell"))
+    indexed = polygon_cell_index(polys, shape_col, cell, max_cells)
     levels = candidate_levels(stats, cell, max_cells)
     keys = F.array(*[
         F.struct(F.lit(L).alias("lvl"),
@@ -106,15 +160,15 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polys: DataFrame, shap
                  F.floor(F.col(y) / F.lit(cell * 2.0 ** L)).alias("cy"))
         for L in levels])
     pts = (spread(points).where(F.col(x).isNotNull() & F.col(y).isNotNull()
-                        & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
+                                & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
            .withColumn("_k", F.explode(keys))
            .withColumn("_lvl", F.col("_k.lvl")).withColumn("_cx", F.col("_k.cx")).withColumn("_cy", F.col("_k.cy"))
            .drop("_k"))
     right = F.broadcast(indexed) if fits_broadcast(stats) else indexed
     joined = pts.join(right, ["_lvl", "_cx", "_cy"], "inner").drop("_lvl", "_cx", "_cy")
-    code = F.expr(pip_sql(shape_col, x, y))
+    code = F.expr(band_pip_sql(x, y))
     cond = code == 2 if mode == "interior" else code >= 1
-    return joined.where(cond)
+    return joined.where(cond).drop("_band", "_touch", "_inside")
 
 
 def box_pairs(left: DataFrame, right: DataFrame, lbox: tuple[str, str, str, str], rbox: tuple[str, str, str, str],
