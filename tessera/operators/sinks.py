@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import as_geojson, point_xy
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def point_features(df: DataFrame, geometry_column: str = "geometry", properties: list[str] | None = None) -> Column:
