@@ -83,3 +83,29 @@ def test_daily_tracks(spark, sf001):
         else:
             kind, parts = W.decode_wkb(g.track)
             assert kind == "LINESTRING" and parts[0][0].tolist() == [[r.lon, r.lat] for r in rows]
+
+
+def test_road_length_by_class(spark, sf001):
+    from tessera.plans.summaries import road_length_by_class
+
+    got = {r.road_class: (r.n_roads, r.length_m) for r in road_length_by_class(spark, sf001).collect()}
+    rows = pq.read_table(f"{sf001}/roads.parquet", columns=["road_id", "road_class", "geometry"]).to_pylist()
+    want, seen = {}, set()
+    for r in rows:
+        if r["geometry"] is None or r["road_id"] in seen:
+            continue
+        try:
+            kind, parts = W.decode_wkb(r["geometry"])
+        except W.GeometryError:
+            continue
+        if W.is_empty(parts):
+            continue
+        seen.add(r["road_id"])
+        cls = r["road_class"].strip().lower()
+        length = sum(math.hypot(*(np.array(_merc(*b)) - np.array(_merc(*a))))
+                     for ln in W.all_rings(parts) for a, b in zip(ln[:-1], ln[1:]))
+        n, tot = want.get(cls, (0, 0.0))
+        want[cls] = (n + 1, tot + length)
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], rel=1e-9)
