@@ -84,6 +84,9 @@ def spread(df, force: bool = False):
     held in a few large files or rows gathered by a small shuffle. Inputs that already have enough
     partitions pass through without a shuffle unless ``force`` is set (used after joins whose small
     output adaptive execution would otherwise merge into a single task)."""
+    if df.isStreaming:
+        # micro-batches are partitioned by the source; a stream cannot be inspected as an RDD
+        return df
     spark = df.sparkSession
     if force or df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         return df.repartition(work_partitions(spark))
