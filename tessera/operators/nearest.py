@@ -43,7 +43,12 @@ def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell
                      (F.max("_y") - F.min("_y")).alias("h")).collect()[0]
         n = max(st["n"] or 1, 1)
         area = max((st["w"] or 0.0) * (st["h"] or 0.0), 1.0)
-        cell = max((area * k / n) ** 0.5 / 2.0, 1e-6)
+        avg_cell = max((area * k / n) ** 0.5, 1e-6)
+        # start where the densest cell holds about k points, so a dense core (or a hot spot) never
+        # makes large candidate blocks; sparse points reach their scale in a few doubling rounds
+        busiest = (pts.groupBy(F.floor(F.col("_x") / avg_cell), F.floor(F.col("_y") / avg_cell)).count()
+                   .agg(F.max("count")).collect()[0][0] or 1)
+        cell = max(avg_cell * min(1.0, (k / busiest) ** 0.5), 1e-6)
         span = max(st["w"] or 0.0, st["h"] or 0.0, cell)
     else:
         span = float("inf")

@@ -3,7 +3,7 @@ density clusters, all in web-mercator metres."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import merc_x, merc_y
@@ -77,29 +77,34 @@ def building_pairs_within(spark: SparkSession, folder: str, d: float = 25.0) ->
 
 
 def dbscan(points: DataFrame, key: str, x: str, y: str, eps: float, min_points: int) -> DataFrame:
-    """DBSCAN over distinct keyed points: (key, cluster_id, is_core).
-
-    Neighbour pairs come from a grid equi-join with cells of size ``eps``; core points are those with
-    at least ``min_points`` neighbours (itself included); clusters are connected components of the
-    core-core links; a border point joins its nearest core's cluster (ties to the smaller cluster).
-    """
+    """DBSCAN over keyed points: (key, cluster_id, is_core).
+
+    Identical locations are collapsed first (one row with a multiplicity), so a spot holding many
+    points costs one row, not a quadratic number of pairs. Neighbouring locations come from a grid
+    equi-join with cells of size ``eps``; a location is core when the multiplicities within ``eps``
+    (itself included) reach ``min_points``; clusters are connected components of core-core links,
+    named by their smallest key; a border location joins its nearest core's cluster (ties to the
+    smaller cluster)."""
     p = points.select(F.col(key).alias("id"), F.col(x).alias("px"), F.col(y).alias("py"))
-    left = p.select("id", F.col("px").alias("lx"), F.col("py").alias("ly"))
-    right = p.select(F.col("id").alias("nid"), F.col("px").alias("rx"), F.col("py").alias("ry"))
+    loc = p.groupBy("px", "py").agg(F.min("id").alias("lid"), F.count(F.lit(1)).alias("w")).checkpoint()
+    left = loc.select("lid", F.col("px").alias("lx"), F.col("py").alias("ly"))
+    right = loc.select(F.col("lid").alias("nid"), F.col("px").alias("rx"), F.col("py").alias("ry"), F.col("w").alias("nw"))
     pairs = point_pairs_within(left, right, ("lx", "ly"), ("rx", "ry"), eps) \
-        .select("id", "nid", F.hypot(F.col("lx") - F.col("rx"), F.col("ly") - F.col("ry")).alias("d")).checkpoint()
-    deg = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    core = deg.where(F.col("deg") >= min_points).select("id").checkpoint()
-    core_edges = (pairs.where(F.col("id") < F.col("nid")).join(core, "id", "left_semi")
-                  .join(core.select(F.col("id").alias("nid")), "nid", "left_semi")
-                  .select(F.col("id").alias("src"), F.col("nid").alias("dst")))
-    comp = connected_components(core, core_edges, "id").select("id", F.col("component").alias("cluster_id"))
-    core_lab = comp.select(F.col("id").alias("nid"), F.col("cluster_id").alias("ncl"))
-    border = (pairs.join(core, "id", "left_anti").join(core_lab, "nid")
-              .withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy("d", "ncl")))
-              .where(F.col("_r") == 1).select("id", F.col("ncl").alias("cluster_id")))
+        .select("lid", "nid", "nw", F.hypot(F.col("lx") - F.col("rx"), F.col("ly") - F.col("ry")).alias("d")).checkpoint()
+    deg = pairs.groupBy("lid").agg(F.sum("nw").alias("deg"))
+    core = deg.where(F.col("deg") >= min_points).select("lid").checkpoint()
+    core_edges = (pairs.where(F.col("lid") < F.col("nid")).join(core, "lid", "left_semi")
+                  .join(core.select(F.col("lid").alias("nid")), "nid", "left_semi")
+                  .select(F.col("lid").alias("src"), F.col("nid").alias("dst")))
+    comp = connected_components(core.select(F.col("lid").alias("id")), core_edges, "id") \
+        .select(F.col("id").alias("lid"), F.col("component").alias("cluster_id"))
+    core_lab = comp.select(F.col("lid").alias("nid"), F.col("cluster_id").alias("ncl"))
+    border = (pairs.join(core, "lid", "left_anti").join(core_lab, "nid")
+              .groupBy("lid").agg(F.min(F.struct("d", "ncl")).alias("_b"))
+              .select("lid", F.col("_b.ncl").alias("cluster_id")))
     labels = comp.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
-    return (p.select("id").join(labels, "id", "left")
+    located = p.join(loc.select("px", "py", "lid"), ["px", "py"])
+    return (located.join(labels, "lid", "left")
             .select(F.col("id").alias(key), "cluster_id", F.coalesce("is_core", F.lit(False)).alias("is_core")))
 
 
