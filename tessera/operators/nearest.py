@@ -26,8 +26,8 @@ def k_nearest_to_point(df: DataFrame, x: str, y: str, lon: float, lat: float, k:
                           .cast("int"))
 
 
-def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None,
-                   max_rounds: int = 24) -> DataFrame:
+def _k_nearest_keys(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None,
+                    max_rounds: int = 24) -> DataFrame:
     """For every point, its ``k`` nearest other points (never itself), ties by smaller neighbour key.
 
     Grid rounds: a point looks at the 3 x 3 block of cells of size ``c`` around it, which holds every
@@ -84,3 +84,43 @@ def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell
         out = out.unionByName(r)
     return out.select(F.col("_id").alias(key), F.col("_r").cast("int").alias("rank"),
                       F.col("_nid").alias("neighbor_id"), F.col("_d").alias("distance_meters"))
+
+
+def smallest_keys_per_location(points: DataFrame, key: str, x: str, y: str, n: int, salts: int = 32) -> DataFrame:
+    """(x, y, ids): the ``n`` smallest keys at every distinct location. Two-phase top-n: first per
+    (location, salt) and then per location, so a location holding a large share of all rows is
+    sorted in ``salts`` pieces and never gathered whole."""
+    salted = points.select(F.col(key).alias("_id"), F.col(x).alias("_x"), F.col(y).alias("_y")) \
+        .withColumn("_s", F.pmod(F.xxhash64("_id"), F.lit(salts)))
+    w1 = Window.partitionBy("_x", "_y", "_s").orderBy("_id")
+    t1 = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
+    w2 = Window.partitionBy("_x", "_y").orderBy("_id")
+    t2 = t1.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= n)
+    return t2.groupBy("_x", "_y").agg(F.array_sort(F.collect_list("_id")).alias("_ids"),
+                                      F.min("_id").alias("_lid"))
+
+
+def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None,
+                   max_rounds: int = 24) -> DataFrame:
+    """For every point, its ``k`` nearest other points (never itself), ties by smaller neighbour key.
+
+    Points are first collapsed to distinct locations keeping each location's k+1 smallest keys (the
+    only ones that can be chosen at a tied distance). The grid rounds run over locations; a point's
+    answer is then the best k among the other keys at its own location (distance 0) and the keys of
+    its location's k nearest locations, so every candidate list is bounded by about k * k, even when
+    one location holds a large share of all points."""
+    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    locs = smallest_keys_per_location(pts, key, x, y, k + 1).checkpoint()
+    near = _k_nearest_keys(locs.select("_lid", "_x", "_y"), "_lid", "_x", "_y", k, cell, max_rounds)
+    ids = locs.select(F.col("_lid").alias("neighbor_id"), F.col("_ids").alias("_nids"))
+    cand = (near.join(ids, "neighbor_id")
+            .select(F.col("_lid"), F.explode("_nids").alias("_cid"), F.col("distance_meters").alias("_cd"))
+            .unionByName(locs.select("_lid", F.explode("_ids").alias("_cid"), F.lit(0.0).alias("_cd")))
+            .groupBy("_lid").agg(F.collect_list(F.struct(F.col("_cd").alias("d"), F.col("_cid").alias("id")))
+                                 .alias("_cands")))
+    located = pts.select(F.col(key).alias("_id"), F.col(x).alias("_x"), F.col(y).alias("_y")) \
+        .join(locs.select("_x", "_y", "_lid"), ["_x", "_y"]).join(cand, "_lid")
+    best = F.slice(F.array_sort(F.filter("_cands", lambda c: c["id"] != F.col("_id"))), 1, k)
+    return (located.select("_id", F.posexplode(best).alias("_pos", "_c"))
+            .select(F.col("_id").alias(key), (F.col("_pos") + 1).cast("int").alias("rank"),
+                    F.col("_c.id").alias("neighbor_id"), F.col("_c.d").alias("distance_meters")))
