@@ -54,3 +54,73 @@ def zone_height_stddev(spark, folder):
 
 def commercial_buildings_per_residential_zone(spark, folder):
     return zone_building_aggregate(spark, folder, "count", building_type="commercial", zone_type="residential")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# An independent point-in-polygon formulation: zone rings unnested into edge rows, crossings of a
+# rightward ray counted per (building row, zone row), points on an edge flagged. Zone and building
+# rows are numbered so that repeated rows stay distinct.
+
+BUILDING_ZONE_PAIRS_REFERENCE_SQL = """
+WITH z AS (SELECT *, row_number() OVER () AS zr FROM zones WHERE {zone_filter}),
+zg AS (SELECT zr, CAST(st_asgeojson(st_geomfromwkb(geometry)) AS JSON) AS gj FROM z WHERE geometry IS NOT NULL),
+rings AS (
+  SELECT zr, unnest(CASE WHEN gj->>'type' = 'Polygon' THEN CAST(gj->'coordinates' AS DOUBLE[][][])
+                         ELSE flatten(CAST(gj->'coordinates' AS DOUBLE[][][][])) END) AS ring FROM zg),
+edges AS (
+  SELECT zr, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+  FROM (SELECT zr, ring, unnest(range(1, len(ring))) AS i FROM rings)),
+boxes AS (SELECT zr, min(least(x1, x2)) AS bx0, max(greatest(x1, x2)) AS bx1,
+                 min(least(y1, y2)) AS by0, max(greatest(y1, y2)) AS by1 FROM edges GROUP BY zr),
+b AS (SELECT *, row_number() OVER () AS br FROM buildings WHERE {building_filter}),
+bp AS (SELECT br, CAST(CAST(st_asgeojson(st_geomfromwkb(geometry)) AS JSON)->'coordinates' AS DOUBLE[]) AS c
+       FROM b WHERE geometry IS NOT NULL),
+pts AS (SELECT br, c[1] AS px, c[2] AS py FROM bp WHERE isfinite(c[1]) AND isfinite(c[2])),
+cand AS (SELECT p.br, p.px, p.py, x.zr FROM pts p JOIN boxes x
+         ON p.px BETWEEN x.bx0 AND x.bx1 AND p.py BETWEEN x.by0 AND x.by1),
+cls AS (
+  SELECT c.br, c.zr,
+         bool_or((e.x2 - e.x1) * (c.py - e.y1) - (c.px - e.x1) * (e.y2 - e.y1) = 0
+                 AND c.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND c.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge,
+         sum(CASE WHEN (e.y1 > c.py) <> (e.y2 > c.py)
+                   AND ((e.x2 - e.x1) * (c.py - e.y1) - (c.px - e.x1) * (e.y2 - e.y1)) * sign(e.y2 - e.y1) > 0
+                  THEN 1 ELSE 0 END) % 2 = 1 AS odd
+  FROM cand c JOIN edges e ON e.zr = c.zr
+  GROUP BY c.br, c.zr)
+SELECT z.*, b.building_id, b.height_m, b.type AS building_type
+FROM cls JOIN z USING (zr) JOIN b USING (br)
+WHERE {match}
+"""
+
+ZONE_AGGREGATE_REFERENCE_SQL = """
+WITH pairs AS ({pairs}),
+g AS (SELECT DISTINCT zone_id, zone_name, geometry FROM zones WHERE {zone_filter}),
+a AS (SELECT zone_id, zone_name, geometry, {agg} AS v FROM pairs GROUP BY zone_id, zone_name, geometry)
+SELECT g.zone_id, g.zone_name, {final} AS agg_value
+FROM g LEFT JOIN a ON g.zone_id = a.zone_id AND g.zone_name IS NOT DISTINCT FROM a.zone_name
+  AND g.geometry IS NOT DISTINCT FROM a.geometry
+"""
+
+INTERIOR = "odd AND NOT on_edge"
+REGION = "odd OR on_edge"
+
+
+def building_zone_pairs_reference_sql(match: str = INTERIOR, zone_filter: str = "true",
+                                      building_filter: str = "true") -> str:
+    return BUILDING_ZONE_PAIRS_REFERENCE_SQL.format(match=match, zone_filter=zone_filter,
+                                                    building_filter=building_filter)
+
+
+def zone_aggregate_reference_sql(agg: str = "count", zone_filter: str = "true", building_filter: str = "true") -> str:
+    exprs = {"count": ("count(*)", "CAST(coalesce(a.v, 0) AS INTEGER)"), "sum": ("sum(height_m)", "a.v"),
+             "avg": ("avg(height_m)", "a.v"), "min": ("min(height_m)", "a.v"), "max": ("max(height_m)", "a.v"),
+             "stddev": ("stddev_samp(height_m)", "a.v")}
+    a, final = exprs[agg]
+    return ZONE_AGGREGATE_REFERENCE_SQL.format(
+        pairs=building_zone_pairs_reference_sql(INTERIOR, zone_filter, building_filter),
+        zone_filter=zone_filter, agg=a, final=final)
+
+
+COMMERCIAL = "lower(trim(type)) = 'commercial'"
+RESIDENTIAL = "lower(trim(zone_type)) = 'residential'"
