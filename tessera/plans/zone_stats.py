@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import aggregate_within
 from tessera.plans.common import load, norm_text, with_point, with_shape

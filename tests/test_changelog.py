@@ -2,7 +2,6 @@
 against independent DuckDB SQL."""
 
 import datetime as dt
-import os
 
 import duckdb
 import pytest

@@ -1,6 +1,5 @@
 """Dataset profile and discovery lookups against counts taken directly from the Parquet files."""
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tessera.functions import wkb as W

@@ -3,7 +3,6 @@ points on edges and vertices, holes, multipolygons and null or broken geometries
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions import wkb as W
 from tessera.functions.sql import point_in_rings
