@@ -121,3 +121,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY building_id
       FROM (SELECT DISTINCT * FROM buildings))
 WHERE rn = 1
 """
+
+# Pairs of building rows (left id < right id) within 25 web-mercator metres.
+PAIRS_WITHIN_REFERENCE_SQL = """
+WITH p AS (SELECT building_id, CAST(CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON)->'coordinates'
+                                    AS DOUBLE[]) AS c FROM buildings),
+m AS (SELECT building_id, 6378137.0 * radians(c[1]) AS x, 6378137.0 * ln(tan(pi() / 4 + radians(c[2]) / 2)) AS y
+      FROM p WHERE isfinite(c[1]) AND isfinite(c[2]))
+SELECT a.building_id, b.building_id AS right_building_id, sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) AS distance_meters
+FROM m a JOIN m b ON a.building_id < b.building_id
+  AND abs(a.x - b.x) <= 25 AND abs(a.y - b.y) <= 25 AND sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) <= 25
+"""

@@ -68,3 +68,50 @@ def table_profile(df: DataFrame, geometry_column: str = "geometry") -> DataFrame
 
 def building_table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return table_profile(load(spark, folder, "buildings"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# Building points in web-mercator metres; null where the point is missing, empty or unreadable.
+MERCATOR_REFERENCE_SQL = """
+WITH p AS (SELECT building_id, CAST(CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON)->'coordinates'
+                                    AS DOUBLE[]) AS c FROM buildings)
+SELECT building_id,
+       CASE WHEN isfinite(c[1]) AND isfinite(c[2]) THEN 6378137.0 * radians(c[1]) END AS x,
+       CASE WHEN isfinite(c[1]) AND isfinite(c[2]) THEN 6378137.0 * ln(tan(pi() / 4 + radians(c[2]) / 2)) END AS y
+FROM p
+"""
+
+# All vertices of a polygon / line table's geometries as lists of [x, y].
+_VERTICES_SQL = """
+SELECT *, CASE gj->>'type'
+    WHEN 'Point' THEN [CAST(gj->'coordinates' AS DOUBLE[])]
+    WHEN 'LineString' THEN CAST(gj->'coordinates' AS DOUBLE[][])
+    WHEN 'Polygon' THEN flatten(CAST(gj->'coordinates' AS DOUBLE[][][]))
+    WHEN 'MultiLineString' THEN flatten(CAST(gj->'coordinates' AS DOUBLE[][][]))
+    WHEN 'MultiPolygon' THEN flatten(flatten(CAST(gj->'coordinates' AS DOUBLE[][][][]))) END AS pts
+FROM (SELECT *, CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON) AS gj FROM {table} WHERE {filter})
+"""
+
+ENVELOPE_REFERENCE_SQL = """
+SELECT parcel_id, list_min(list_transform(pts, lambda p: p[1])) AS xmin, list_min(list_transform(pts, lambda p: p[2])) AS ymin,
+       list_max(list_transform(pts, lambda p: p[1])) AS xmax, list_max(list_transform(pts, lambda p: p[2])) AS ymax
+FROM (""" + _VERTICES_SQL.format(table="parcels", filter="true") + ")"
+
+_EXTENT_SQL = """
+SELECT min(v[1]) AS min_lon, min(v[2]) AS min_lat, max(v[1]) AS max_lon, max(v[2]) AS max_lat
+FROM (SELECT unnest(pts) AS v FROM ({vertices}))
+WHERE isfinite(v[1]) AND isfinite(v[2])
+"""
+ROAD_EXTENT_REFERENCE_SQL = _EXTENT_SQL.format(vertices=_VERTICES_SQL.format(table="roads", filter="true"))
+MEDICAL_EXTENT_REFERENCE_SQL = _EXTENT_SQL.format(
+    vertices=_VERTICES_SQL.format(table="buildings", filter="lower(trim(type)) = 'medical'"))
+
+BUILDING_TABLE_STATS_REFERENCE_SQL = """
+WITH e AS (""" + _EXTENT_SQL.format(vertices=_VERTICES_SQL.format(table="buildings", filter="true")) + """)
+SELECT (SELECT count(*) FROM buildings) AS row_count, 9 AS column_count,
+       (SELECT count(geometry) FROM buildings) AS non_null_geom,
+       (SELECT count(*) - count(geometry) FROM buildings) AS null_geom,
+       e.min_lon, e.min_lat, e.max_lon, e.max_lat
+FROM e
+"""

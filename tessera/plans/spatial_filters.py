@@ -58,3 +58,46 @@ def zones_with_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Every (zone row, building row) pair where the point is strictly inside the zone."""
     return _building_zone_pairs(spark, folder, "interior").select(F.col("right_zone_id").alias("zone_id"),
                                                                   F.col("building_id").alias("right_building_id"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+QUERY_POLYGON_REFERENCE_SQL = """SELECT st_aswkb(st_geomfromgeojson('{"type": "Polygon", "coordinates":
+  [[[-97.80, 30.16], [-97.52, 30.14], [-97.50, 30.38], [-97.78, 30.40], [-97.80, 30.16]]]}')) AS geometry"""
+
+
+def buildings_within_polygon_reference_sql() -> str:
+    from tessera.plans.zone_stats import BUILDING_POINTS_REFERENCE_SQL, INTERIOR, points_in_polygons_reference_sql
+
+    return ("SELECT building_id, name, type, height_m FROM (" + points_in_polygons_reference_sql(
+        QUERY_POLYGON_REFERENCE_SQL, BUILDING_POINTS_REFERENCE_SQL.format(building_filter="true"), INTERIOR) + ")")
+
+
+def tall_buildings_reference_sql() -> str:
+    from tessera.plans.zone_stats import BUILDING_POINTS_REFERENCE_SQL, REGION, points_in_polygons_reference_sql
+
+    return ("SELECT building_id, height_m FROM (" + points_in_polygons_reference_sql(
+        QUERY_POLYGON_REFERENCE_SQL, BUILDING_POINTS_REFERENCE_SQL.format(building_filter="height_m > 20"),
+        REGION) + ")")
+
+
+def zones_containing_point_reference_sql() -> str:
+    from tessera.plans.zone_stats import INTERIOR, points_in_polygons_reference_sql
+
+    return ("SELECT zone_id, zone_name, zone_type FROM (" + points_in_polygons_reference_sql(
+        "SELECT * FROM zones", "SELECT -97.65::DOUBLE AS px, 30.27::DOUBLE AS py", INTERIOR,
+        points_have_geometry=False) + ")")
+
+
+# Buildings within 1000 web-mercator metres of (-97.65, 30.27), with the distance.
+BUILDINGS_NEAR_POINT_REFERENCE_SQL = """
+WITH p AS (SELECT building_id, CAST(CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON)->'coordinates'
+                                    AS DOUBLE[]) AS c FROM buildings),
+m AS (SELECT building_id, 6378137.0 * radians(c[1]) AS x, 6378137.0 * ln(tan(pi() / 4 + radians(c[2]) / 2)) AS y
+      FROM p WHERE isfinite(c[1]) AND isfinite(c[2]))
+SELECT building_id, sqrt(pow(x - 6378137.0 * radians(-97.65), 2)
+                         + pow(y - 6378137.0 * ln(tan(pi() / 4 + radians(30.27) / 2)), 2)) AS distance_meters
+FROM m
+WHERE sqrt(pow(x - 6378137.0 * radians(-97.65), 2) + pow(y - 6378137.0 * ln(tan(pi() / 4 + radians(30.27) / 2)), 2))
+      <= 1000
+"""

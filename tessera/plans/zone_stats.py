@@ -60,21 +60,22 @@ def commercial_buildings_per_residential_zone(spark, folder):
 # rightward ray counted per (building row, zone row), points on an edge flagged. Zone and building
 # rows are numbered so that repeated rows stay distinct.
 
-BUILDING_ZONE_PAIRS_REFERENCE_SQL = """
-WITH z AS (SELECT *, row_number() OVER () AS zr FROM zones WHERE {zone_filter}),
-zg AS (SELECT zr, CAST(st_asgeojson(st_geomfromwkb(geometry)) AS JSON) AS gj FROM z WHERE geometry IS NOT NULL),
+POINTS_IN_POLYGONS_REFERENCE_SQL = """
+WITH z AS (SELECT *, row_number() OVER () AS zr FROM ({polygons})),
+zg AS (SELECT zr, CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON) AS gj FROM z WHERE geometry IS NOT NULL),
 rings AS (
   SELECT zr, unnest(CASE WHEN gj->>'type' = 'Polygon' THEN CAST(gj->'coordinates' AS DOUBLE[][][])
-                         ELSE flatten(CAST(gj->'coordinates' AS DOUBLE[][][][])) END) AS ring FROM zg),
+                         ELSE flatten(CAST(gj->'coordinates' AS DOUBLE[][][][])) END) AS ring
+  FROM zg WHERE gj->>'type' IN ('Polygon', 'MultiPolygon')),
+closed AS (SELECT zr, CASE WHEN ring[1] = ring[len(ring)] THEN ring ELSE list_append(ring, ring[1]) END AS ring
+           FROM rings),
 edges AS (
   SELECT zr, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
-  FROM (SELECT zr, ring, unnest(range(1, len(ring))) AS i FROM rings)),
+  FROM (SELECT zr, ring, unnest(range(1, len(ring))) AS i FROM closed)),
 boxes AS (SELECT zr, min(least(x1, x2)) AS bx0, max(greatest(x1, x2)) AS bx1,
                  min(least(y1, y2)) AS by0, max(greatest(y1, y2)) AS by1 FROM edges GROUP BY zr),
-b AS (SELECT *, row_number() OVER () AS br FROM buildings WHERE {building_filter}),
-bp AS (SELECT br, CAST(CAST(st_asgeojson(st_geomfromwkb(geometry)) AS JSON)->'coordinates' AS DOUBLE[]) AS c
-       FROM b WHERE geometry IS NOT NULL),
-pts AS (SELECT br, c[1] AS px, c[2] AS py FROM bp WHERE isfinite(c[1]) AND isfinite(c[2])),
+b AS (SELECT *, row_number() OVER () AS br FROM ({points})),
+pts AS (SELECT br, px, py FROM b WHERE isfinite(px) AND isfinite(py)),
 cand AS (SELECT p.br, p.px, p.py, x.zr FROM pts p JOIN boxes x
          ON p.px BETWEEN x.bx0 AND x.bx1 AND p.py BETWEEN x.by0 AND x.by1),
 cls AS (
@@ -87,11 +88,19 @@ cls AS (
                   THEN 1 ELSE 0 END) % 2 = 1 AS odd
   FROM cand c JOIN edges e ON e.zr = c.zr
   GROUP BY c.br, c.zr)
-SELECT z.*, b.building_id, b.height_m, b.type AS building_type
+SELECT z.* EXCLUDE (zr), b.* EXCLUDE (br, px, py{drop_point_geometry})
 FROM cls JOIN z USING (zr) JOIN b USING (br)
 WHERE {match}
 """
 
+# Building points with their decoded lon / lat (px, py); null for null, empty or unreadable values.
+BUILDING_POINTS_REFERENCE_SQL = """
+SELECT * EXCLUDE (c), c[1] AS px, c[2] AS py
+FROM (SELECT *, CAST(CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON)->'coordinates' AS DOUBLE[]) AS c
+      FROM buildings WHERE {building_filter})
+"""
+
+
 ZONE_AGGREGATE_REFERENCE_SQL = """
 WITH pairs AS ({pairs}),
 g AS (SELECT DISTINCT zone_id, zone_name, geometry FROM zones WHERE {zone_filter}),
@@ -105,10 +114,19 @@ INTERIOR = "odd AND NOT on_edge"
 REGION = "odd OR on_edge"
 
 
+def points_in_polygons_reference_sql(polygons: str, points: str, match: str = INTERIOR,
+                                     points_have_geometry: bool = True) -> str:
+    return POINTS_IN_POLYGONS_REFERENCE_SQL.format(
+        polygons=polygons, points=points, match=match,
+        drop_point_geometry=", geometry" if points_have_geometry else "")
+
+
 def building_zone_pairs_reference_sql(match: str = INTERIOR, zone_filter: str = "true",
                                       building_filter: str = "true") -> str:
-    return BUILDING_ZONE_PAIRS_REFERENCE_SQL.format(match=match, zone_filter=zone_filter,
-                                                    building_filter=building_filter)
+    """(zone row, building row) pairs: zone columns, then building columns without the geometry."""
+    return points_in_polygons_reference_sql(f"SELECT * FROM zones WHERE {zone_filter}",
+                                            BUILDING_POINTS_REFERENCE_SQL.format(building_filter=building_filter),
+                                            match)
 
 
 def zone_aggregate_reference_sql(agg: str = "count", zone_filter: str = "true", building_filter: str = "true") -> str:
