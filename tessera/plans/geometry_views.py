@@ -115,3 +115,12 @@ SELECT (SELECT count(*) FROM buildings) AS row_count, 9 AS column_count,
        e.min_lon, e.min_lat, e.max_lon, e.max_lat
 FROM e
 """
+
+# Parcel rows per geometry type (upper-case WKB names), unreadable values counted apart.
+GEOMETRY_TYPES_REFERENCE_SQL = """
+SELECT coalesce(upper(replace(replace(replace(gj->>'type', 'Multi', 'MULTI'), 'String', 'STRING'),
+                              'Collection', 'COLLECTION')), 'UNREADABLE') AS geom_type,
+       count(*) AS cnt
+FROM (SELECT CAST(try(st_asgeojson(st_geomfromwkb(geometry))) AS JSON) AS gj FROM parcels WHERE geometry IS NOT NULL)
+GROUP BY 1
+"""
