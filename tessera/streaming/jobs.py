@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import changelog as C
 from tessera.operators.spatial_join import points_in_polygons
 from tessera.sources.ingest import CLEAN_PING_COLUMNS, classify_pings
-from tessera.streaming.tables import VersionedTable
+from tessera.streaming.tables import KeyedTable
 
 # Copies of one message are identical rows, so they carry the same arrival time; a one-day horizon
 # keeps the de-duplication state bounded while covering any redelivery.
@@ -86,11 +86,10 @@ def device_position_stream(stream: DataFrame, table_path: str, checkpoint: str,
     c = deduplicated_pings(stream).where(F.col("reason").isNull())
     latest = c.groupBy("device_id").agg(F.max_by(F.struct("ping_id", "ts", "lon", "lat"),
                                                  F.struct("ts", "ping_id")).alias("p"))
-    table = VersionedTable(table_path, key=["device_id"])
+    table = KeyedTable(table_path, key=["device_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("device_id", "p.ping_id", "p.ts", "p.lon", "p.lat")
-        table.upsert(rows, batch_id)
+        table.upsert(batch.select("device_id", "p.ping_id", "p.ts", "p.lon", "p.lat"))
 
     return (latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -103,9 +102,9 @@ def parcel_change_stream(spark: SparkSession, base: DataFrame, changes_stream: D
     The streaming aggregate keeps, per parcel, the change with the highest sequence number seen so far
     (a late lower-sequence row or a repeated row cannot replace it). Each batch merges the parcels whose
     last change moved: deleted ones leave the table, others are upserted."""
-    table = VersionedTable(table_path, key=["parcel_id"])
-    if table.latest_version() is None:
-        table.write(C.base_state(base), -1)
+    table = KeyedTable(table_path, key=["parcel_id"])
+    if not table.exists():
+        table.write(C.base_state(base))
     c = changes_stream.withColumn("op", F.lower(F.trim("op")))
     payload = F.struct("op", *C.VALUE_COLUMNS, "sequence_number", "committed_at")
     last = c.groupBy("parcel_id").agg(F.max_by(payload, F.col("sequence_number")).alias("c"))
@@ -116,7 +115,7 @@ def parcel_change_stream(spark: SparkSession, base: DataFrame, changes_stream: D
             "parcel_id", *C.VALUE_COLUMNS, F.col("sequence_number").alias("last_sequence"),
             F.col("committed_at").alias("updated_at"))
         deletes = rows.where(F.col("op") == "delete").select("parcel_id")
-        table.upsert(upserts, batch_id, deletes=deletes)
+        table.upsert(upserts, deletes=deletes)
 
     return (last.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

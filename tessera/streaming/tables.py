@@ -1,67 +1,76 @@
-"""A keyed table kept as numbered, immutable versions in one folder.
+"""A keyed table merged batch by batch, stored as Parquet partitioned by a hash bucket of the key.
 
-Each merge writes a complete new version folder, named by the batch that produced it, and marks it
-committed with Spark's ``_SUCCESS`` file; readers take the newest committed version, so they never see
-a half-written table. Writing the same batch again targets the same version, so a replayed batch
-after a restart is harmless.
+Each merge rewrites only the buckets that the batch's keys fall in, with Spark's dynamic partition
+overwrite; the merged buckets are first written to the shared checkpoint folder, because Spark cannot
+overwrite a path it is reading from. Deleted keys stay as tombstone rows, so a bucket whose keys were
+all deleted is still rewritten. Applying the same batch twice gives the same table, so a batch
+replayed after a restart is harmless.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+BUCKET = "_bucket"
+DELETED = "_deleted"
 
-class VersionedTable:
-    def __init__(self, path: str, key: list[str]):
+
+class KeyedTable:
+    def __init__(self, path: str, key: list[str], buckets: int = 64):
         self.path = path.rstrip("/")
         self.key = key
+        self.buckets = buckets
 
     def _spark(self) -> SparkSession:
         return SparkSession.getActiveSession()
 
-    def _fs(self):
+    def exists(self) -> bool:
         spark = self._spark()
         jpath = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return False
+        return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(jpath))
 
-    def versions(self) -> list[int]:
-        fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
-    def latest_version(self):
-        v = self.versions()
-        return v[-1] if v else None
+    def _write(self, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
 
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+    def read_all(self) -> DataFrame | None:
+        """Rows including tombstones, with the bucket and deletion columns."""
+        return self._spark().read.parquet(self.path) if self.exists() else None
 
-    def read(self, below: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        if not vs:
-            return None
-        return self._spark().read.parquet(self._dir(vs[-1]))
+    def read(self) -> DataFrame | None:
+        """The live rows of the table."""
+        t = self.read_all()
+        return None if t is None else t.where(~F.col(DELETED)).drop(BUCKET, DELETED)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._dir(batch_id + 1))
+    def write(self, df: DataFrame) -> None:
+        """Replace the table with ``df`` (all buckets)."""
+        self._write(self._bucket(df).withColumn(DELETED, F.lit(False)))
 
-    def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-        """New version = previous version without the keys in ``rows`` or ``deletes``, plus ``rows``."""
-        target = batch_id + 1
-        if target in self.versions():
-            return
-        cur = self.read(below=target)
+    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Rows replace the rows with the same key; keys in ``deletes`` become tombstones."""
+        cur = self.read_all()
+        new = self._bucket(rows).withColumn(DELETED, F.lit(False))
         if cur is None:
-            self.write(rows, batch_id)
+            self._write(new)
             return
-        touched = rows.select(*self.key)
+        payload = [c for c in cur.columns if c not in (BUCKET, DELETED) and c not in self.key]
         if deletes is not None:
-            touched = touched.unionByName(deletes.select(*self.key))
-        kept = cur.join(touched.distinct(), self.key, "left_anti")
-        self.write(kept.unionByName(rows.select(*cur.columns)), batch_id)
+            tomb = self._bucket(deletes.select(*self.key)).join(new.select(*self.key), self.key, "left_anti")
+            tomb = tomb.select(*self.key, *[F.lit(None).cast(cur.schema[c].dataType).alias(c) for c in payload],
+                               BUCKET, F.lit(True).alias(DELETED))
+            new = new.select(*cur.columns).unionByName(tomb.select(*cur.columns))
+        else:
+            new = new.select(*cur.columns)
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        kept = cur.where(F.col(BUCKET).isin(touched)).join(new.select(*self.key), self.key, "left_anti")
+        merged = kept.select(*cur.columns).unionByName(new).checkpoint()
+        self._write(merged)
