@@ -170,3 +170,22 @@ def snapshot_diff_reference_sql(seq_a: int = 10, seq_b: int = 30) -> str:
 STATE_AT_COMMIT_20_REFERENCE_SQL = parcel_state_reference_sql(
     "(SELECT max(sequence_number) FROM parcel_changes WHERE sequence_number <= 20)")
 STATE_AT_MOMENT_REFERENCE_SQL = parcel_state_reference_sql(max_ts="TIMESTAMPTZ '2025-12-01 00:00:00+00'")
+
+
+def merge_change_log(spark: SparkSession, folder: str, table_path: str) -> None:
+    """Merge the change log into the current parcel table at ``table_path`` in place: the base table
+    seeds it once; then every parcel whose last change is newer than the row in the table is
+    updated, inserted or deleted. Running it again on the same log leaves the table unchanged."""
+    from tessera.streaming.tables import KeyedTable
+
+    table = KeyedTable(table_path, ["parcel_id"])
+    if not table.exists():
+        table.write(C.base_state(load(spark, folder, "parcels")))
+    cur = table.read_all().select("parcel_id", F.col("last_sequence").alias("_cur_seq"))
+    last = C.last_changes(load(spark, folder, "parcel_changes"))
+    newer = last.join(cur, "parcel_id", "left").where(
+        F.col("_cur_seq").isNull() | (F.col("sequence_number") > F.col("_cur_seq"))).checkpoint()
+    upserts = newer.where(F.col("op") != "delete").select(
+        "parcel_id", *C.VALUE_COLUMNS, F.col("sequence_number").alias("last_sequence"),
+        F.col("committed_at").alias("updated_at"))
+    table.upsert(upserts, deletes=newer.where(F.col("op") == "delete").select("parcel_id"))

@@ -104,3 +104,18 @@ def test_snapshots_match_reference_sql(spark, sf001):
         "SELECT snapshot_id, sequence_number, inserts, updates, deletes, live_parcels FROM ("
         + cadastre.SNAPSHOT_LIST_REFERENCE_SQL + ")").fetchall()
     assert sorted(map(tuple, got.collect())) == sorted(ref)
+
+
+def test_merge_in_place_is_idempotent(spark, sf001):
+    import tempfile
+
+    from tessera.streaming.tables import KeyedTable
+
+    path = tempfile.mkdtemp(prefix="parcels-table-") + "/current"
+    cadastre.merge_change_log(spark, sf001, path)
+    first = sorted(map(tuple, KeyedTable(path, ["parcel_id"]).read().select(*C.STATE_COLUMNS).collect()), key=repr)
+    want = sorted(map(tuple, cadastre.current_parcels(spark, sf001).collect()), key=repr)
+    assert first == want
+    cadastre.merge_change_log(spark, sf001, path)
+    again = sorted(map(tuple, KeyedTable(path, ["parcel_id"]).read().select(*C.STATE_COLUMNS).collect()), key=repr)
+    assert again == first
