@@ -101,3 +101,16 @@ FROM m
 WHERE sqrt(pow(x - 6378137.0 * radians(-97.65), 2) + pow(y - 6378137.0 * ln(tan(pi() / 4 + radians(30.27) / 2)), 2))
       <= 1000
 """
+
+
+def buildings_in_zones_reference_sql() -> str:
+    from tessera.plans.zone_stats import REGION, building_zone_pairs_reference_sql
+
+    return ("SELECT building_id, zone_id AS right_zone_id, zone_type AS right_zone_type FROM ("
+            + building_zone_pairs_reference_sql(REGION) + ")")
+
+
+def zones_with_buildings_reference_sql() -> str:
+    from tessera.plans.zone_stats import INTERIOR, building_zone_pairs_reference_sql
+
+    return "SELECT zone_id, building_id AS right_building_id FROM (" + building_zone_pairs_reference_sql(INTERIOR) + ")"
