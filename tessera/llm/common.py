@@ -45,6 +45,12 @@ def unpacked_row(df: DataFrame, outputs: dict[str, Column]) -> DataFrame:
     return df.select(*old, *named.values())
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """A 128-bit key of a row's id and text, null or not; repeated rows share it."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    return F.concat(F.hex(F.xxhash64(doc_id, whole)), F.lit("-"), F.hex(F.xxhash64(whole, doc_id)))
+
+
 def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str, cells: int = 256) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in column ``name``.
 

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import SPACES, packed_row, scan_rows, unpacked_row
+from tessera.llm.common import SPACES, packed_row, row_key, scan_rows, unpacked_row
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import read_table
 
@@ -48,8 +48,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, text: str = "text",
     ``n_lines`` or ``n_dropped`` are replaced."""
     ensure_checkpoint_dir(docs.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(packed_row(docs), whole.alias("text"), F.col(doc_id).cast("string").alias("doc_id"))
-    rows = rows.withColumn("row_key", F.concat(F.hex(F.xxhash64("doc_id", "text")), F.hex(F.xxhash64("text", "doc_id"))))
+    rows = docs.select(packed_row(docs), whole.alias("text"), F.col(doc_id).cast("string").alias("doc_id"),
+                       row_key(doc_id, text).alias("row_key"))
     lines = scan_rows(rows.select("row_key", "doc_id", "text"), _line_keys,
                       "row_key string, doc_id string, pos int, line binary").checkpoint()
     common = (lines.select("line", "doc_id").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n"))

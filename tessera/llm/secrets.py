@@ -30,9 +30,14 @@ _RANDOM = (re.compile("[A-Z]"), re.compile("[a-z]"), re.compile("[0-9]"))
 Span = tuple[int, int, int]  # start, index of the kind, end
 
 
+def _assigns(text: str) -> bool:
+    return ":" in text or "=" in text
+
+
 def certain_spans(text: str) -> list[Span]:
     """Assignments of a secret of 6 or more characters, access key ids, and long hexadecimal strings."""
-    spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
+    assigned = _ASSIGN.finditer(text) if _assigns(text) else ()
+    spans = [(m.start(), 0, m.end()) for m in assigned if m.end(1) - m.start(1) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     return sorted(spans)
@@ -63,7 +68,7 @@ def linked_spans(text: str, certain: list[Span], scope: int = 200) -> list[Span]
         spans = ((m.start(), kind, m.end()) for m in pattern.finditer(text))
         return [s for s in spans if not found.meets(s[0], s[2])]
 
-    users = weak(3, _USER)
+    users = weak(3, _USER) if _assigns(text) else []
     names = [s for s in certain if s[1] == 1] + users
     if not names:
         return []

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import packed_row, unpacked_row
+from tessera.llm.common import packed_row, row_key, unpacked_row
 from tessera.operators.graph import connected_components
 from tessera.session import ensure_checkpoint_dir, ship_package
 from tessera.sources.tables import read_table
@@ -235,6 +235,20 @@ def near_duplicates(docs: DataFrame, radius: int = 2, doc_id: str = "doc_id") ->
         "component": F.lower(F.lpad(F.hex("component"), 16, "0"))})
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component: that with the smallest id (a missing id last).
+
+    Which row stays is decided on ids and fingerprints; texts are shuffled once, to pick those that stay."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key"))
+    labelled = near_duplicates(with_fingerprints(keyed, shingle).drop("text").checkpoint(), radius)
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
+    stays = labelled.groupBy("component").agg(first).select("first.row_key")
+    rows = docs.select(packed_row(docs), row_key(doc_id, text).alias("row_key"))
+    return unpacked_row(rows.join(stays, "row_key").dropDuplicates(["row_key"]), {})
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate component: 3-word shingles, at most 2 bits apart."""
     ensure_checkpoint_dir(spark)
