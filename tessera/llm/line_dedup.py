@@ -53,7 +53,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, text: str = "text",
     lines = scan_rows(rows.select("row_key", "doc_id", "text"), _line_keys,
                       "row_key string, doc_id string, pos int, line binary").checkpoint()
     common = (lines.select("line", "doc_id").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_docs).select("line"))
+              .where(F.col("n") >= min_docs).select("line")
+              .checkpoint())  # as a table of its own it can be joined with a very common line's rows in parts
     dropped = lines.join(common, "line").groupBy("row_key").agg(F.collect_set("pos").alias("dropped"))
     joined = rows.join(dropped, "row_key", "left")
     without_lines = F.pandas_udf(_without_lines, "string")

@@ -6,6 +6,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tessera.sources.tables import read_table
 
 END = 0
 # Words whose ids a Python worker remembers, and the longest word that it remembers.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
+CACHED_WORDS, CACHED_LENGTH = 600_000, 64
 MARKS = (",", ".")
 
 
@@ -42,21 +43,26 @@ class WordTokenizer:
         """Remember new words. A word of letters and one mark is two tokens' worth of text that the
         vocabulary never joins, so its letters are tokenized once for all marks."""
         split = [(w[:-1], w[-1]) if w[-1:] in MARKS and w[:-1].isalpha() else (w, "") for w in words]
-        parts = [p for p in dict.fromkeys(p for pair in split for p in pair) if p not in self.index]
-        self._store(parts, [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
-        joined = {w: [*self._ids(stem), *self._ids(mark)] for w, (stem, mark) in zip(words, split, strict=True) if mark}
+        parts = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.index]
+        # the text of plain words is what the model splits; others have to be normalized first
+        plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
+        tokenize = self.tokenizer.model.tokenize
+        self._store(plain, [[t.id for t in tokenize(p)] for p in plain])
+        others = [p for p in parts if p not in self.index]
+        self._store(others, [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)])
+        joined = {w: self._ids(stem) + self._ids(mark) for w, (stem, mark) in zip(words, split, strict=True) if mark}
         self._store(list(joined), list(joined.values()))
 
-    def _ids(self, word: str) -> np.ndarray:
+    def _ids(self, word: str) -> list[int]:
         row = self.index[word]
-        return self.ids[self.starts[row]:self.starts[row] + self.sizes[row]]
+        return self.ids[self.starts[row]:self.starts[row] + self.sizes[row]].tolist()
 
     def _store(self, words: list[str], ids: list) -> None:
         sizes = np.array([len(i) for i in ids], dtype=np.int64)
         self.index.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
         self.sizes = np.concatenate((self.sizes, sizes))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, followed by the id that ends a document."""
