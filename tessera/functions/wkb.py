@@ -157,6 +157,8 @@ def _tokens(text: str):
             if text[pos:].strip() == "":
                 break
             raise GeometryError("syntax")
+        if m.group(4) is not None and out and isinstance(out[-1], float) and m.start(4) == pos:
+            raise GeometryError("syntax")  # two numbers without white space between them
         pos = m.end()
         if m.group(1):
             out.append("(")

@@ -35,14 +35,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """(``node``, component) for every node, component = smallest node id of its component.
     ``edges`` has columns src, dst (undirected; self-loops and repeats are fine)."""
     ensure_checkpoint_dir(nodes.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
     prev = None
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         sig = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash("src", "dst").cast("long")).alias("h")).collect()[0]
         cur = (sig["n"], sig["h"])

@@ -13,7 +13,8 @@ def k_nearest_to_point(df: DataFrame, x: str, y: str, lon: float, lat: float, k:
     """The ``k`` rows nearest to one point (mercator columns ``x``, ``y``), ranked 1..k; rows without
     a location have null distance and come after all located rows. Planned as a per-partition top-k
     (``TakeOrderedAndProject``), so no full sort of the table happens."""
-    k = max(1, min(int(k), 100))
+    if not 1 <= k <= 100:
+        raise ValueError("k must be from 1 to 100")
     px, py = merc_point(lon, lat)
     d = df.withColumn("distance_meters", F.hypot(F.col(x) - F.lit(px), F.col(y) - F.lit(py)))
     if max_distance is not None:
@@ -26,8 +27,7 @@ def k_nearest_to_point(df: DataFrame, x: str, y: str, lon: float, lat: float, k:
                           .cast("int"))
 
 
-def _k_nearest_keys(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None,
-                    max_rounds: int = 24) -> DataFrame:
+def _k_nearest_keys(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None) -> DataFrame:
     """For every point, its ``k`` nearest other points (never itself), ties by smaller neighbour key.
 
     Grid rounds: a point looks at the 3 x 3 block of cells of size ``c`` around it, which holds every
@@ -38,9 +38,9 @@ def _k_nearest_keys(points: DataFrame, key: str, x: str, y: str, k: int = 5, cel
     sp = points.sparkSession
     pts = points.select(F.col(key).alias("_id"), F.col(x).alias("_x"), F.col(y).alias("_y")) \
         .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    st = pts.agg(F.count(F.lit(1)).alias("n"), (F.max("_x") - F.min("_x")).alias("w"),
+                 (F.max("_y") - F.min("_y")).alias("h")).collect()[0]
     if cell is None:
-        st = pts.agg(F.count(F.lit(1)).alias("n"), (F.max("_x") - F.min("_x")).alias("w"),
-                     (F.max("_y") - F.min("_y")).alias("h")).collect()[0]
         n = max(st["n"] or 1, 1)
         area = max((st["w"] or 0.0) * (st["h"] or 0.0), 1.0)
         avg_cell = max((area * k / n) ** 0.5, 1e-6)
@@ -49,15 +49,13 @@ def _k_nearest_keys(points: DataFrame, key: str, x: str, y: str, k: int = 5, cel
         busiest = (pts.groupBy(F.floor(F.col("_x") / avg_cell), F.floor(F.col("_y") / avg_cell)).count()
                    .agg(F.max("count")).collect()[0][0] or 1)
         cell = max(avg_cell * min(1.0, (k / busiest) ** 0.5), 1e-6)
-        span = max(st["w"] or 0.0, st["h"] or 0.0, cell)
-    else:
-        span = float("inf")
+    span = max(st["w"] or 0.0, st["h"] or 0.0, cell)
     pending = pts
     results = []
     offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     c = cell
-    for rnd in range(max_rounds):
-        last = c >= 2 * span or rnd == max_rounds - 1
+    while True:
+        last = c >= 2 * span  # the block then covers all points, so every answer is final
         left = (pending.withColumn("_o", F.explode(offs))
                 .withColumn("_cx", F.floor(F.col("_x") / c) + F.col("_o.i"))
                 .withColumn("_cy", F.floor(F.col("_y") / c) + F.col("_o.j")).drop("_o"))
@@ -100,8 +98,7 @@ def smallest_keys_per_location(points: DataFrame, key: str, x: str, y: str, n: i
                                       F.min("_id").alias("_lid"))
 
 
-def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None,
-                   max_rounds: int = 24) -> DataFrame:
+def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell: float | None = None) -> DataFrame:
     """For every point, its ``k`` nearest other points (never itself), ties by smaller neighbour key.
 
     Points are first collapsed to distinct locations keeping each location's k+1 smallest keys (the
@@ -111,7 +108,7 @@ def k_nearest_join(points: DataFrame, key: str, x: str, y: str, k: int = 5, cell
     one location holds a large share of all points."""
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     locs = smallest_keys_per_location(pts, key, x, y, k + 1).checkpoint()
-    near = _k_nearest_keys(locs.select("_lid", "_x", "_y"), "_lid", "_x", "_y", k, cell, max_rounds)
+    near = _k_nearest_keys(locs.select("_lid", "_x", "_y"), "_lid", "_x", "_y", k, cell)
     ids = locs.select(F.col("_lid").alias("neighbor_id"), F.col("_ids").alias("_nids"))
     cand = (near.join(ids, "neighbor_id")
             .select(F.col("_lid"), F.explode("_nids").alias("_cid"), F.col("distance_meters").alias("_cd"))

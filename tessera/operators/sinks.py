@@ -37,10 +37,12 @@ def write_lines(df: DataFrame, column: str, folder: str, mode: str = "overwrite"
 
 
 def feature_collection(features: DataFrame, feature_col: str, source_table: str, limit: int = 500) -> DataFrame:
-    """One bounded FeatureCollection document with metadata; ``limit`` is clamped to 1..5000.
+    """One bounded FeatureCollection document with metadata; ``limit`` is from 1 to 5000.
 
     Only ``limit + 1`` rows are ever read, so the exact truncated flag costs no full scan."""
-    n = max(1, min(int(limit), 5000))
+    if not 1 <= limit <= 5000:
+        raise ValueError("limit must be from 1 to 5000")
+    n = limit
     head = features.select(feature_col).limit(n + 1)
     rows = head.agg(F.collect_list(feature_col).alias("_f"))
     feats = F.slice(F.col("_f"), 1, n)
@@ -56,7 +58,8 @@ def feature_collection(features: DataFrame, feature_col: str, source_table: str,
 def preview(df: DataFrame, n: int = 5000, max_rows: int = 50000) -> DataFrame:
     """At most ``n`` rows of ``df`` plus an exact ``truncated`` flag (true only when rows were left
     out). Reads at most ``n + 1`` rows to decide."""
-    n = max(1, min(int(n), max_rows))
+    if not 1 <= n <= max_rows:
+        raise ValueError(f"n must be from 1 to {max_rows}")
     more = df.limit(n + 1).count() > n
     return df.limit(n).withColumn("truncated", F.lit(more))
 

@@ -130,7 +130,11 @@ def polygon_cell_index(polys: DataFrame, shape_col: str, cell: float, max_cells:
            .withColumn("_cs", F.lit(cell) * F.pow(F.lit(2.0), F.col("_lvl")))
            .withColumn("_x0", F.col("_cx") * F.col("_cs")).withColumn("_x1", (F.col("_cx") + 1) * F.col("_cs"))
            .withColumn("_y0", F.col("_cy") * F.col("_cs")).withColumn("_y1", (F.col("_cy") + 1) * F.col("_cs"))
-           .withColumn("_band", F.expr(BAND_SQL)).drop("_edges")
+           # a point's cell comes from a division, the cell's sides from a product: rounding can leave a point
+           # on an edge just outside them, so edges are selected for a slightly larger box
+           .withColumn("_pad", F.col("_cs") * 1e-6 + F.greatest(*(F.abs(c) for c in ("_x0", "_x1", "_y0", "_y1"))) * 1e-15)
+           .withColumns({c: F.col(c) - F.col("_pad") for c in ("_x0", "_y0")} | {c: F.col(c) + F.col("_pad") for c in ("_x1", "_y1")})
+           .withColumn("_band", F.expr(BAND_SQL)).drop("_edges", "_pad")
            .withColumn("_touch", F.expr(TOUCH_SQL)))
     centre = F.expr(pip_sql(shape_col, "(_x0 + _x1) / 2.0D", "(_y0 + _y1) / 2.0D"))
     idx = idx.withColumn("_inside", F.when(~F.col("_touch"), centre == 2).otherwise(F.lit(False)))

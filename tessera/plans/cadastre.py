@@ -188,4 +188,5 @@ def merge_change_log(spark: SparkSession, folder: str, table_path: str) -> None:
     upserts = newer.where(F.col("op") != "delete").select(
         "parcel_id", *C.VALUE_COLUMNS, F.col("sequence_number").alias("last_sequence"),
         F.col("committed_at").alias("updated_at"))
-    table.upsert(upserts, deletes=newer.where(F.col("op") == "delete").select("parcel_id"))
+    table.upsert(upserts, deletes=newer.where(F.col("op") == "delete").select(
+        "parcel_id", F.col("sequence_number").alias("last_sequence")))

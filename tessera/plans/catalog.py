@@ -39,14 +39,20 @@ def parcel_geometry_search(spark: SparkSession, folder: str) -> DataFrame:
     return P.search(prof, "ParCel", "GEOM", geometry_only=True)
 
 
+def _sample_size(n: int) -> int:
+    if not 1 <= n <= 100:
+        raise ValueError("n must be from 1 to 100")
+    return n
+
+
 def building_sample(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """A few rows of buildings, all columns (n clamped to 1..100)."""
-    return load(spark, folder, "buildings").limit(max(1, min(int(n), 100)))
+    """A few rows of buildings, all columns (n from 1 to 100)."""
+    return load(spark, folder, "buildings").limit(_sample_size(n))
 
 
 def upload_sample_without_geometry(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     t = load(spark, folder, "geo_uploads")
-    return t.drop(*P.geometry_columns(t)).limit(max(1, min(int(n), 100)))
+    return t.drop(*P.geometry_columns(t)).limit(_sample_size(n))
 
 
 def ping_preview(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame:

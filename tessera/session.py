@@ -41,6 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     unset (a local session or a test) a fresh private folder is made and set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
@@ -80,14 +82,13 @@ def work_partitions(spark: SparkSession) -> int:
 
 def spread(df, force: bool = False):
     """Round-robin ``df`` over the cluster before an expensive per-row stage (Python kernels, long
-    edge loops) when its current partitioning is too coarse to keep every core busy, e.g. a table
-    held in a few large files or rows gathered by a small shuffle. Inputs that already have enough
-    partitions pass through without a shuffle unless ``force`` is set (used after joins whose small
+    edge loops) when it is read from too few files to keep every core busy. Looking at the files runs
+    no job. Inputs with enough files pass through without a shuffle unless ``force`` is set (used after joins whose small
     output adaptive execution would otherwise merge into a single task)."""
     if df.isStreaming:
-        # micro-batches are partitioned by the source; a stream cannot be inspected as an RDD
+        # micro-batches are partitioned by the source
         return df
     spark = df.sparkSession
-    if force or df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+    if force or 0 < len(df.inputFiles()) < spark.sparkContext.defaultParallelism:
         return df.repartition(work_partitions(spark))
     return df

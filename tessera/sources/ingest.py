@@ -12,6 +12,8 @@ fixes quarantined, web-mercator coordinates and the event date added.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -140,9 +142,25 @@ def accepted_wkb(uploads: DataFrame) -> DataFrame:
         "upload_id", "kind", "geometry", "xmin", "ymin", "xmax", "ymax", "n_vertices")
 
 
+def _refuse_constant(name: str):
+    raise ValueError(name)
+
+
+@F.pandas_udf(T.BooleanType())
+def _is_json_object(texts: pd.Series) -> pd.Series:
+    """Whether a text is one JSON object and nothing else."""
+    def check(text) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=_refuse_constant), dict)
+        except (TypeError, ValueError, RecursionError):
+            return False
+
+    return texts.map(check).astype(bool)
+
+
 def accepted_lonlat(uploads: DataFrame) -> DataFrame:
     d = decode_uploads(uploads).where((F.col("_fmt") == "lonlat") & F.col("reason").isNull())
-    props_ok = F.expr("json_object_keys(props) IS NOT NULL")
+    props_ok = _is_json_object("props")
     return d.select("upload_id", "lon", "lat", point_wkb_udf("lon", "lat").alias("geometry"),
                     F.when(props_ok, F.col("props")).alias("props"))
 

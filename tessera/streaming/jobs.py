@@ -114,7 +114,7 @@ def parcel_change_stream(spark: SparkSession, base: DataFrame, changes_stream: D
         upserts = rows.where(F.col("op") != "delete").select(
             "parcel_id", *C.VALUE_COLUMNS, F.col("sequence_number").alias("last_sequence"),
             F.col("committed_at").alias("updated_at"))
-        deletes = rows.where(F.col("op") == "delete").select("parcel_id")
+        deletes = rows.where(F.col("op") == "delete").select("parcel_id", F.col("sequence_number").alias("last_sequence"))
         table.upsert(upserts, deletes=deletes)
 
     return (last.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -54,7 +54,8 @@ class KeyedTable:
         self._write(self._bucket(df).withColumn(DELETED, F.lit(False)))
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Rows replace the rows with the same key; keys in ``deletes`` become tombstones."""
+        """Rows replace the rows with the same key; keys in ``deletes`` become tombstones,
+        which keep what other columns of the table ``deletes`` has, such as the sequence of the deletion."""
         cur = self.read_all()
         new = self._bucket(rows).withColumn(DELETED, F.lit(False))
         if cur is None:
@@ -62,8 +63,10 @@ class KeyedTable:
             return
         payload = [c for c in cur.columns if c not in (BUCKET, DELETED) and c not in self.key]
         if deletes is not None:
-            tomb = self._bucket(deletes.select(*self.key)).join(new.select(*self.key), self.key, "left_anti")
-            tomb = tomb.select(*self.key, *[F.lit(None).cast(cur.schema[c].dataType).alias(c) for c in payload],
+            known = [c for c in payload if c in deletes.columns]
+            tomb = self._bucket(deletes.select(*self.key, *known)).join(new.select(*self.key), self.key, "left_anti")
+            tomb = tomb.select(*self.key, *[F.col(c) if c in known else F.lit(None).cast(cur.schema[c].dataType).alias(c)
+                                           for c in payload],
                                BUCKET, F.lit(True).alias(DELETED))
             new = new.select(*cur.columns).unionByName(tomb.select(*cur.columns))
         else:
