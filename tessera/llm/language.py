@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tessera.sources.tables import read_table
 UNKNOWN = "und"
 # Length in bytes of the stretches in which a text is parsed side by side.
 STRETCH = 2048
+# Bytes of text parsed at a time.
+BLOCK = 1 << 22
 # Byte classes: 0 is a byte that no sample holds, 1 stands for everything between words.
 UNSEEN, GAP = 0, 1
 
@@ -142,6 +146,18 @@ def learn_languages(labelled: DataFrame, extracts: int = 32, length: int = 512)
     return build_parser(samples)
 
 
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """Runs of texts (null: empty) of about BLOCK bytes, so that memory doesn't grow with the batch; a longer
+    text stands alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + BLOCK, side="right")))
+        yield [t or "" for t in texts.slice(start, end - start).to_pylist()]
+        start = end
+
+
 def identify_languages(docs: DataFrame, parser: CrossParser, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the margin over the second-best language (0 to 1).
 
@@ -152,22 +168,22 @@ def identify_languages(docs: DataFrame, parser: CrossParser, text: str = "text")
     ship_package(spark)
     shared = spark.sparkContext.broadcast(parser)
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def predict(texts: pa.Array) -> pa.Array:
         parser = shared.value
-        out = []
-        for at in range(0, len(texts), 2048):
-            block = [t or "" for t in texts.iloc[at:at + 2048]]
+        best_of: list[str] = []
+        margins: list[float] = []
+        for block in _blocks(texts):
             cost = phrase_counts(parser, [_plain(t) for t in block]) * parser.bits
             for t, c in zip(block, cost, strict=True):
-                if not len(c) or not any(map(str.isalpha, t)):
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                best = int(np.argmin(c))
-                second = np.delete(c, best).min() if len(c) > 1 else np.inf
-                out.append((parser.languages[best], float(1 - c[best] / second)))
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
-
-    found = F.pandas_udf(predict, "lang_pred string, score double")
+                known = len(c) and any(map(str.isalpha, t))
+                best = int(np.argmin(c)) if known else -1
+                second = np.delete(c, best).min() if known and len(c) > 1 else np.inf
+                best_of.append(parser.languages[best] if known else UNKNOWN)
+                margins.append(float(1 - c[best] / second) if known else 0.0)
+        return pa.StructArray.from_arrays([pa.array(best_of, pa.string()), pa.array(margins, pa.float64())],
+                                          ["lang_pred", "score"])
+
+    found = F.arrow_udf(predict, "lang_pred string, score double")
     rows = docs.select(packed_row(docs), found(F.col(text)).alias("found"))
     return unpacked_row(rows, {"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")})
 
