@@ -89,11 +89,16 @@ def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def _every_span(text: str) -> tuple[list[Span], list[Span]]:
+    """The certain spans of a text, and all of its spans in order."""
+    certain = certain_spans(text)
+    return certain, sorted(certain + linked_spans(text, certain))
+
+
 def _found(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
-        certain = certain_spans(text or "")
-        every = sorted(certain + linked_spans(text or "", certain))
+        certain, every = _every_span(text or "")
         rows.append((*(sum(s[1] == kind for s in certain) for kind in range(3)), _listed(certain), _listed(every)))
     return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base", "spans"])
 
@@ -110,24 +115,23 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return unpacked_row(rows, {c: F.col(f"found.{c}") for c in ("n_assign", "n_access", "n_hex", "base", "spans")})
 
 
-def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def masked(text: str | None, listed: str) -> str | None:
-        if not listed:
-            return text
+def _masked(texts: pd.Series) -> pd.Series:
+    def masked(text: str | None) -> str | None:
         out, at = [], 0
-        for start, end in (map(int, s.split(":")[1:]) for s in listed.split(",")):
+        for start, _, end in _every_span(text or "")[1]:
             if end > at:
                 out += [text[at:max(start, at)], "[secret]" if start >= at else ""]
                 at = end
-        return "".join([*out, text[at:]])
+        return "".join([*out, text[at:]]) if out else text
 
-    return pd.Series([masked(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
+    return pd.Series([masked(t) for t in texts], dtype=object)
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span that :func:`scan_secrets` finds replaced by ``[secret]``, overlapping spans by one."""
-    found = scan_secrets(docs.select(packed_row(docs), F.col(text).alias("text")))
-    return unpacked_row(found, {text: F.pandas_udf(_masked, "string")("text", "spans")})
+    ship_package(docs.sparkSession)
+    rows = docs.select(packed_row(docs), F.pandas_udf(_masked, "string")(F.col(text)).alias("masked"))
+    return unpacked_row(rows, {text: F.col("masked")})
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
