@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from math import exp, log
+from itertools import chain, pairwise
 
 import numpy as np
 import xxhash
@@ -15,7 +15,8 @@ from tessera.llm.common import scan_rows
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
-CACHED_UNITS = 250_000
+CACHED_UNITS = 120_000
+UNITS_AT_ONCE = 2048
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # Letters and other characters are cut apart, as in the vocabulary, and a space stands before what follows it.
 _UNIT = re.compile(rf"{SPACE}?(?:[^\W\d_]+|(?:(?!{SPACE})[\W\d_])+)|{SPACE}")
@@ -34,10 +35,11 @@ class Lattice:
     one walk from choice to choice draws a whole segmentation. Characters that are no piece are spelled in bytes."""
 
     def __init__(self, path: str):
+        import ahocorasick
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.rank: dict[str, int] = {}
+        rank: dict[str, int] = {}
         self.bytes: dict[int, int] = {}
         self.text: list[bytes] = []
         for i in range(model.get_piece_size()):
@@ -50,65 +52,97 @@ class Lattice:
             special = model.is_control(i) or model.is_unknown(i)
             self.text.append(b"" if special else piece.replace(SPACE, " ").encode())
             if not special and not piece.startswith(2 * SPACE):
-                self.rank[piece] = i
-        self.longest = max(map(len, self.rank))
-        first = min(self.rank.values(), default=0)
-        self.weight = {p: -log(i - first + 50) for p, i in self.rank.items()}
+                rank[piece] = i
+        first = min(rank.values(), default=0)
+        self.weight = -np.log(np.maximum(np.arange(len(self.text)) - first, 0) + 50.0)
+        self.length = np.zeros(len(self.text), np.int64)
+        self.pieces_in = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for piece, i in rank.items():
+            self.length[i] = len(piece)
+            self.pieces_in.add_word(piece, i)
+        self.pieces_in.make_automaton()
+        used = set("".join(rank))
+        self.gap = next(c for c in map(chr, range(0xD800)) if c not in used)
+        # by node: its first choice. By choice: the chance of it or an earlier one, the next node (-1: none),
+        # log chance, and piece (-1: spelled in bytes)
+        self.first, self.upto, self.next = np.zeros(1, np.int32), np.zeros(0), np.zeros(0, np.int32)
+        self.chance, self.piece = np.zeros(0), np.zeros(0, np.int32)
         self._forget()
 
     def _forget(self) -> None:
         self.roots: dict[str, int] = {}
-        self.nodes = 0
-        # by node: its first choice. By choice: the chance of it or an earlier one, the next node (-1: none),
-        # log chance, and piece ids (the first one, and all of those with several)
-        self.first, self.upto, self.next = np.zeros(1, np.int64), np.zeros(0), np.zeros(0, np.int64)
-        self.chance, self.piece = np.zeros(0), np.zeros(0, np.int64)
+        self.nodes = self.choices = 0
         self.spelled: dict[int, list[int]] = {}
 
+    def _put(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write ``values`` into an array from place ``at`` on. It grows by doubling and is used again after forgetting."""
+        array, end = getattr(self, name), at + len(values)
+        if end > len(array):
+            larger = np.empty(2 * end, array.dtype)
+            larger[:at] = array[:at]
+            setattr(self, name, larger)
+            array = larger
+        array[at:end] = values
+
     def learn(self, units: set[str]) -> None:
         """Add the choices of all ``units``; those of a node stand together, likeliest first."""
         if len(self.roots) > CACHED_UNITS:
             self._forget()
-        first, upto, after, chance, piece = [], [], [], [], []
-        made, weights, ranks = len(self.upto), self.weight.get, self.rank
-        for unit in units - self.roots.keys():
-            base, n = self.nodes, len(unit)
-            total = [0.0] * (n + 1)
-            choices = []
-            for i in range(n - 1, -1, -1):
-                own = []
-                for j in range(i + 1, min(n, i + self.longest) + 1):
-                    weight = weights(part := unit[i:j])
-                    if weight is not None:
-                        own.append((weight + total[j], j, ranks[part]))
-                if not own or own[0][1] > i + 1:
-                    own.append((-12.0 * len(unit[i].encode()) + total[i + 1], i + 1, -1))
-                if len(own) > 1:
-                    own.sort(reverse=True)
-                    high = own[0][0]
-                    total[i] = high + log(sum([exp(c[0] - high) for c in own]))
-                else:
-                    total[i] = own[0][0]
-                choices.append(own)
-            for i in range(n):
-                sofar, all_of_it = 0.0, total[i]
-                for weight, j, rank in choices[n - 1 - i]:
-                    sofar += exp(weight - all_of_it)
-                    if rank < 0:
-                        self.spelled[made + len(upto)] = [self.bytes[b] for b in unit[i].encode()]
-                    upto.append(sofar)
-                    after.append(base + j if j < n else -1)
-                    chance.append(weight - all_of_it)
-                    piece.append(rank)
-                upto[-1] = 2.0
-                first.append(made + len(upto))
-            self.roots[unit] = base
-            self.nodes += n
-        self.first = np.concatenate((self.first, np.array(first, dtype=np.int64)))
-        self.upto = np.concatenate((self.upto, upto))
-        self.next = np.concatenate((self.next, np.array(after, dtype=np.int64)))
-        self.chance = np.concatenate((self.chance, chance))
-        self.piece = np.concatenate((self.piece, np.array(piece, dtype=np.int64)))
+        new = list(units - self.roots.keys())
+        for start in range(0, len(new), UNITS_AT_ONCE):
+            first, *learnt = self._choices(new[start:start + UNITS_AT_ONCE], self.nodes, self.choices)
+            self._put("first", self.nodes + 1, first)
+            for name, values in zip(("upto", "next", "chance", "piece"), learnt, strict=True):
+                self._put(name, self.choices, values)
+            self.nodes += len(first)
+            self.choices += len(learnt[0])
+
+    def _choices(self, new: list[str], base: int, made: int) -> tuple[np.ndarray, ...]:
+        """What ``new`` units add to the arrays after ``base`` nodes and ``made`` choices.
+
+        The units stand in one text, each with a gap behind it. All pieces in it are found in one pass, and the
+        totals of all places equally far from the end of their unit are summed together."""
+        text = self.gap.join(new) + self.gap
+        ends = np.cumsum([len(u) + 1 for u in new]) - 1
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        self.roots.update(zip(new, (starts + base).tolist(), strict=True))
+        left = np.repeat(ends, ends - starts + 1) - np.arange(len(text))
+
+        found = np.fromiter(chain.from_iterable(self.pieces_in.iter(text)), np.int64).reshape(-1, 2)
+        after, piece = found[:, 0] + 1, found[:, 1]
+        at, weight = after - self.length[piece], self.weight[piece]
+        spelled = left > 0
+        spelled[at[after == at + 1]] = False
+        spelled = np.flatnonzero(spelled)
+        code = np.frombuffer(text.encode("utf-32-le"), np.uint32)[spelled]
+        size = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+        at, after = np.concatenate((at, spelled)), np.concatenate((after, spelled + 1))
+        piece, weight = np.concatenate((piece, np.full(len(spelled), -1))), np.concatenate((weight, -12.0 * size))
+
+        order = np.argsort(left[at] * len(text) + at)
+        at, after, piece, weight = at[order], after[order], piece[order], weight[order]
+        heads = np.flatnonzero(np.diff(at, prepend=-1))
+        counts = np.diff(heads, append=len(at))
+        levels = np.searchsorted(left[at[heads]], np.arange(1, left.max() + 2))
+        total = np.zeros(len(text))
+        for low, high in pairwise(levels.tolist()):
+            begin, end = heads[low], heads[high] if high < len(heads) else len(at)
+            own = weight[begin:end] = weight[begin:end] + total[after[begin:end]]
+            top = np.maximum.reduceat(own, heads[low:high] - begin)
+            sums = np.add.reduceat(np.exp(own - np.repeat(top, counts[low:high])), heads[low:high] - begin)
+            total[at[heads[low:high]]] = top + np.log(sums)
+
+        order = np.lexsort((-weight, at))
+        at, after, piece = at[order], after[order], piece[order]
+        chance = weight[order] - total[at]
+        counts = np.bincount(at, minlength=len(text))
+        first = np.cumsum(counts)
+        upto = np.cumsum(np.exp(chance))
+        upto -= np.concatenate(([0.0], upto))[(first - counts)[at]]
+        upto[first[counts > 0] - 1] = 2.0
+        for choice in np.flatnonzero(piece < 0).tolist():
+            self.spelled[made + choice] = [self.bytes[b] for b in text[at[choice]].encode()]
+        return made + first, upto, np.where(left[after] > 0, base + after, -1), chance, piece
 
     def walk(self, nodes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Draw a segmentation: choices for all units in order, each walked from its node (-1: already at its end)."""

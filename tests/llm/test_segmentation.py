@@ -16,13 +16,14 @@ def model():
 def every_segmentation(lattice, unit):
     """Brute force: all cuts of a word with their share of the total weight."""
     ways = {}
+    vocabulary = {text.decode().replace(" ", SPACE): i for i, text in enumerate(lattice.text) if lattice.length[i]}
 
     def cut(at, ids, weight):
         if at == len(unit):
             ways[tuple(ids)] = weight
         for end in range(at + 1, len(unit) + 1):
-            if unit[at:end] in lattice.weight:
-                cut(end, [*ids, lattice.rank[unit[at:end]]], weight + lattice.weight[unit[at:end]])
+            if piece := vocabulary.get(unit[at:end]):
+                cut(end, [*ids, piece], weight + lattice.weight[piece])
 
     cut(0, [], 0.0)
     total = np.logaddexp.reduce(list(ways.values()))
