@@ -31,7 +31,7 @@ def shape_features(df: DataFrame, geometry_column: str = "geometry", properties:
     return F.concat(F.lit('{"type": "Feature", "geometry": '), gj, F.lit(', "properties": '), pr, F.lit("}"))
 
 
-def write_lines(df: DataFrame, column: str, folder: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, column: str, folder: str, mode: str = "errorifexists") -> None:
     """Newline-delimited text written in parallel, one file per task."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(folder)
 
@@ -71,19 +71,23 @@ def materialize(spark: SparkSession, df: DataFrame, result_name: str, namespace:
     The namespace is created if missing. Rows are written to a new folder under the warehouse; only
     a complete write is then attached to the table name (a metadata change), so readers never see a
     half-written table and the previous version's files are left untouched. With
-    ``overwrite=False`` an existing table is an error and stays unchanged. The row count is observed
+    ``overwrite=False`` an existing table is an error and stays unchanged, and so is always a managed
+    table with other columns, because dropping it would delete its files. The row count is observed
     during the write."""
     full = f"`{namespace}`.`{result_name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     exists = spark.catalog.tableExists(f"{namespace}.{result_name}")
     if exists and not overwrite:
         raise ValueError(f"table {namespace}.{result_name} exists and overwrite is false")
+    same = exists and spark.table(full).dtypes == df.dtypes
+    if exists and not same and spark.catalog.getTable(f"{namespace}.{result_name}").tableType != "EXTERNAL":
+        raise ValueError(f"managed table {namespace}.{result_name} has other columns; drop it first")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     location = f"{warehouse}/{namespace}.db/{result_name}/v-{uuid.uuid4().hex}"
     obs = Observation("materialize")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     written = obs.get["rows"]
-    if exists and spark.catalog.getTable(f"{namespace}.{result_name}").tableType == "EXTERNAL":
+    if same:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geometry import merc_x, merc_y
 from tessera.operators.graph import connected_components
 from tessera.operators.nearest import k_nearest_join, k_nearest_to_point
+from tessera.operators.sinks import materialize
 from tessera.operators.spatial_join import point_pairs_within
 from tessera.plans.common import latest_per_key, load, norm_text, with_point
 
@@ -25,10 +26,10 @@ def current_buildings(spark: SparkSession, folder: str) -> DataFrame:
     return current_buildings_of(load(spark, folder, "buildings"))
 
 
-def write_current_buildings(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Overwrite the current buildings table (a complete rewrite; readers of the old files are not
-    affected until the new files are committed by the writer)."""
-    current_buildings(spark, folder).write.mode("overwrite").parquet(out_path)
+def write_current_buildings(spark: SparkSession, folder: str, namespace: str = "curated") -> DataFrame:
+    """Overwrite the table ``buildings_current`` and return it. Readers see the old rows until all new ones are written."""
+    materialize(spark, current_buildings(spark, folder), "buildings_current", namespace)
+    return spark.table(f"{namespace}.buildings_current")
 
 
 def located_mercator(b: DataFrame) -> DataFrame:

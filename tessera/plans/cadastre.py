@@ -3,11 +3,14 @@ SQL reports over the change log."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changelog as C
 from tessera.plans.common import load
+from tessera.session import scratch_path
 
 AS_OF_MOMENT = "2025-12-01T00:00:00Z"  # an instant in UTC
 
@@ -172,13 +175,14 @@ STATE_AT_COMMIT_20_REFERENCE_SQL = parcel_state_reference_sql(
 STATE_AT_MOMENT_REFERENCE_SQL = parcel_state_reference_sql(max_ts="TIMESTAMPTZ '2025-12-01 00:00:00+00'")
 
 
-def merge_change_log(spark: SparkSession, folder: str, table_path: str) -> None:
-    """Merge the change log into the current parcel table at ``table_path`` in place: the base table
+def merge_change_log(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge the change log into the current parcel table at ``table_path`` (by default a new table in the
+    session's shared folder) in place, and return it: the base table
     seeds it once; then every parcel whose last change is newer than the row in the table is
     updated, inserted or deleted. Running it again on the same log leaves the table unchanged."""
     from tessera.streaming.tables import KeyedTable
 
-    table = KeyedTable(table_path, ["parcel_id"])
+    table = KeyedTable(table_path or scratch_path(spark, f"parcels-{uuid.uuid4().hex}"), ["parcel_id"])
     if not table.exists():
         table.write(C.base_state(load(spark, folder, "parcels")))
     cur = table.read_all().select("parcel_id", F.col("last_sequence").alias("_cur_seq"))
@@ -190,3 +194,4 @@ def merge_change_log(spark: SparkSession, folder: str, table_path: str) -> None:
         F.col("committed_at").alias("updated_at"))
     table.upsert(upserts, deletes=newer.where(F.col("op") == "delete").select(
         "parcel_id", F.col("sequence_number").alias("last_sequence")))
+    return table.read().select(*C.STATE_COLUMNS)

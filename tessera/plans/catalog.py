@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import profile as P
 from tessera.operators import sinks as K
 from tessera.plans.common import load
 from tessera.plans.zone_stats import zone_building_count
+from tessera.session import scratch_path
 from tessera.sources.tables import LAKEHOUSE_TABLES, RAW_NAMESPACE
 
 
@@ -69,9 +73,13 @@ def building_features(spark: SparkSession, folder: str) -> DataFrame:
     return b.select("building_id", K.point_features(b).alias("feature"))
 
 
-def export_building_features(spark: SparkSession, folder: str, out_folder: str) -> None:
-    """Write the building features as newline-delimited GeoJSON files, in parallel."""
-    K.write_lines(building_features(spark, folder), "feature", out_folder)
+def export_building_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the building features as newline-delimited GeoJSON files, in parallel, and return the lines
+    written. ``out`` is by default a new folder in the session's shared folder."""
+    out = out or scratch_path(spark, f"features-{uuid.uuid4().hex}")
+    K.write_lines(building_features(spark, folder), "feature", out)
+    building = F.get_json_object("value", "$.properties.building_id").cast("long")
+    return spark.read.text(out).select(building.alias("building_id"), F.col("value").alias("feature"))
 
 
 def zone_feature_collection(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:

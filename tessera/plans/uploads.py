@@ -1,31 +1,47 @@
-"""Ingest jobs over the raw uploads and GPS pings."""
+"""Ingest jobs over the raw uploads and GPS pings.
+
+Each job writes its tables below ``out`` (by default a new folder in the session's shared folder) and
+returns one of them, read back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.common import load
+from tessera.session import scratch_path
 from tessera.sources import ingest as I
 
 
-def wkt_geometries(spark: SparkSession, folder: str) -> DataFrame:
-    return I.accepted_wkt(load(spark, folder, "geo_uploads"))
+def _ingested(spark: SparkSession, folder: str, out: str | None, table: str) -> DataFrame:
+    out = out or scratch_path(spark, f"ingest-{uuid.uuid4().hex}")
+    I.write_ingest(load(spark, folder, "geo_uploads"), out)
+    return spark.read.parquet(f"{out}/{table}")
+
+
+def wkt_geometries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _ingested(spark, folder, out, "geometries/format=wkt")
 
 
-def wkb_geometries(spark: SparkSession, folder: str) -> DataFrame:
-    return I.accepted_wkb(load(spark, folder, "geo_uploads"))
+def wkb_geometries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _ingested(spark, folder, out, "geometries/format=wkb")
 
 
-def lonlat_points(spark: SparkSession, folder: str) -> DataFrame:
-    return I.accepted_lonlat(load(spark, folder, "geo_uploads"))
+def lonlat_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _ingested(spark, folder, out, "points")
 
 
-def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rejected_uploads(load(spark, folder, "geo_uploads"))
+def upload_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _ingested(spark, folder, out, "rejects")
 
 
-def clean_pings(spark: SparkSession, folder: str) -> DataFrame:
-    return I.clean_pings(load(spark, folder, "pings"))
+def clean_pings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The clean pings, partitioned by event date; refused ones go to the quarantine beside them."""
+    out = out or scratch_path(spark, f"pings-{uuid.uuid4().hex}")
+    pings = load(spark, folder, "pings")
+    I.write_clean_pings(pings, out)
+    return spark.read.schema(I.clean_pings(pings).schema).parquet(f"{out}/clean").select(*I.CLEAN_PING_COLUMNS)
 
 
 # Clean pings: one row per ping_id, impossible fixes removed, normalized provider and speed,

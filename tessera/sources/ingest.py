@@ -130,16 +130,17 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
     return geo.unionByName(ll).unionByName(other)
 
 
-def accepted_wkt(uploads: DataFrame) -> DataFrame:
-    d = decode_uploads(uploads)
-    return d.where((F.col("_fmt") == "wkt") & F.col("reason").isNull()).select(
+def _geometries(verdicts: DataFrame, upload_format: str) -> DataFrame:
+    return verdicts.where((F.col("_fmt") == upload_format) & F.col("reason").isNull()).select(
         "upload_id", "kind", "geometry", "xmin", "ymin", "xmax", "ymax", "n_vertices")
 
 
+def accepted_wkt(uploads: DataFrame) -> DataFrame:
+    return _geometries(decode_uploads(uploads), "wkt")
+
+
 def accepted_wkb(uploads: DataFrame) -> DataFrame:
-    d = decode_uploads(uploads)
-    return d.where((F.col("_fmt") == "wkb") & F.col("reason").isNull()).select(
-        "upload_id", "kind", "geometry", "xmin", "ymin", "xmax", "ymax", "n_vertices")
+    return _geometries(decode_uploads(uploads), "wkb")
 
 
 def _refuse_constant(name: str):
@@ -158,31 +159,33 @@ def _is_json_object(texts: pd.Series) -> pd.Series:
     return texts.map(check).astype(bool)
 
 
+def _points(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where((F.col("_fmt") == "lonlat") & F.col("reason").isNull()).select(
+        "upload_id", "lon", "lat", point_wkb_udf("lon", "lat").alias("geometry"),
+        F.when(_is_json_object("props"), F.col("props")).alias("props"))
+
+
 def accepted_lonlat(uploads: DataFrame) -> DataFrame:
-    d = decode_uploads(uploads).where((F.col("_fmt") == "lonlat") & F.col("reason").isNull())
-    props_ok = _is_json_object("props")
-    return d.select("upload_id", "lon", "lat", point_wkb_udf("lon", "lat").alias("geometry"),
-                    F.when(props_ok, F.col("props")).alias("props"))
+    return _points(decode_uploads(uploads))
+
+
+def _rejects(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("reason").isNotNull()).select("upload_id", "format", "reason")
 
 
 def rejected_uploads(uploads: DataFrame) -> DataFrame:
-    return decode_uploads(uploads).where(F.col("reason").isNotNull()).select("upload_id", "format", "reason")
+    return _rejects(decode_uploads(uploads))
 
 
-def write_ingest(uploads: DataFrame, out_folder: str, mode: str = "overwrite") -> None:
-    """Write the canonical tables (geometries, points) and the rejects table side by side.
+def write_ingest(uploads: DataFrame, out_folder: str, mode: str = "errorifexists") -> None:
+    """Write the canonical tables (geometries by format, points) and the rejects table side by side.
     The verdicts are computed once and persisted to the shared checkpoint folder first."""
     verdicts = decode_uploads(uploads).checkpoint()
     base = out_folder.rstrip("/")
-    (verdicts.where(F.col("_fmt").isin("wkt", "wkb") & F.col("reason").isNull())
-     .select("upload_id", "kind", "geometry", "xmin", "ymin", "xmax", "ymax", "n_vertices")
-     .write.mode(mode).parquet(f"{base}/geometries"))
-    (verdicts.where((F.col("_fmt") == "lonlat") & F.col("reason").isNull())
-     .select("upload_id", "lon", "lat", point_wkb_udf("lon", "lat").alias("geometry"),
-             F.when(F.expr("json_object_keys(props) IS NOT NULL"), F.col("props")).alias("props"))
-     .write.mode(mode).parquet(f"{base}/points"))
-    (verdicts.where(F.col("reason").isNotNull()).select("upload_id", "format", "reason")
-     .write.mode(mode).parquet(f"{base}/rejects"))
+    for upload_format in ("wkt", "wkb"):
+        _geometries(verdicts, upload_format).write.mode(mode).parquet(f"{base}/geometries/format={upload_format}")
+    _points(verdicts).write.mode(mode).parquet(f"{base}/points")
+    _rejects(verdicts).write.mode(mode).parquet(f"{base}/rejects")
 
 
 # ---------------------------------------------------------------- GPS pings
@@ -216,10 +219,10 @@ def clean_pings(pings: DataFrame) -> DataFrame:
     return classify_pings(pings).where(F.col("reason").isNull()).select(*CLEAN_PING_COLUMNS)
 
 
-def write_clean_pings(pings: DataFrame, out_folder: str, mode: str = "overwrite") -> None:
+def write_clean_pings(pings: DataFrame, out_folder: str, mode: str = "errorifexists") -> None:
     """Write clean pings partitioned by event_date and the quarantine (ping_id, reason)."""
     c = classify_pings(pings).checkpoint()
     base = out_folder.rstrip("/")
-    c.where(F.col("reason").isNull()).select(*CLEAN_PING_COLUMNS).write.mode(mode) \
-        .partitionBy("event_date").parquet(f"{base}/clean")
+    c.where(F.col("reason").isNull()).select(*CLEAN_PING_COLUMNS) \
+        .write.mode(mode).partitionBy("event_date").parquet(f"{base}/clean")
     c.where(F.col("reason").isNotNull()).select("ping_id", "reason").write.mode(mode).parquet(f"{base}/quarantine")

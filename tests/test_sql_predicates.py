@@ -76,3 +76,13 @@ def test_spreading_an_aggregate_runs_no_job(spark):
         assert not tracker.getJobIdsForGroup("plan only")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("wkt", ["POINT(10 10)", "LINESTRING(10 10, 10.1 10)", "POLYGON((10 10, 10.1 10, 10.1 10.1, 10 10))"])
+def test_buffer_in_sql(spark, wkt):
+    register_spatial_functions(spark)
+    row = spark.sql(f"""WITH g AS (SELECT ST_GeomFromText('{wkt}') AS g, ST_GeomFromText('POINT(10 10.008)') AS near,
+                                          ST_GeomFromText('POINT(10 9.98)') AS far)
+                        SELECT ST_Contains(ST_Buffer(g, 1000D), near), ST_Contains(ST_Buffer(g, 1000D), far),
+                               ST_Buffer(g, 0D) IS NULL FROM g""").first()
+    assert tuple(row) == (True, False, True)

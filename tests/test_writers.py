@@ -3,9 +3,12 @@
 import json
 import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.sinks import materialize
 from tessera.plans import buildings, catalog, uploads
 from tessera.sources import ingest as I
 
@@ -18,10 +21,10 @@ def test_ingest_writes_canonical_and_rejects(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     up = spark.read.parquet(f"{sf001}/geo_uploads.parquet")
     I.write_ingest(up, out)
-    geoms = spark.read.parquet(f"{out}/geometries")
+    geoms = spark.read.parquet(f"{out}/geometries").drop("format")
     assert _rows(geoms) == _rows(I.accepted_wkt(up).unionByName(I.accepted_wkb(up)))
     assert _rows(spark.read.parquet(f"{out}/rejects")) == _rows(I.rejected_uploads(up))
-    assert spark.read.parquet(f"{out}/points").count() == I.accepted_lonlat(up).count()
+    assert _rows(spark.read.parquet(f"{out}/points")) == _rows(I.accepted_lonlat(up))
 
 
 def test_clean_pings_written_by_event_date(spark, sf001):
@@ -30,14 +33,15 @@ def test_clean_pings_written_by_event_date(spark, sf001):
     I.write_clean_pings(pings, out)
     assert any(d.startswith("event_date=") for d in os.listdir(f"{out}/clean"))
     back = spark.read.parquet(f"{out}/clean").select(*I.CLEAN_PING_COLUMNS)
-    assert _rows(back) == _rows(uploads.clean_pings(spark, sf001))
+    assert _rows(back) == _rows(I.clean_pings(pings)) == _rows(uploads.clean_pings(spark, sf001))
     refused = spark.read.parquet(f"{out}/quarantine")
     assert refused.count() + back.count() == pings.select("ping_id").distinct().count()
 
 
 def test_features_written_as_lines(spark, sf001):
     out = tempfile.mkdtemp(prefix="features-") + "/buildings"
-    catalog.export_building_features(spark, sf001, out)
+    written = catalog.export_building_features(spark, sf001, out)
+    assert _rows(written) == _rows(catalog.building_features(spark, sf001))
     lines = spark.read.text(out).collect()
     assert len(lines) == spark.read.parquet(f"{sf001}/buildings.parquet").count()
     feature = json.loads(lines[0].value)
@@ -45,8 +49,22 @@ def test_features_written_as_lines(spark, sf001):
 
 
 def test_current_buildings_overwrite(spark, sf001):
-    out = tempfile.mkdtemp(prefix="buildings-") + "/current"
-    buildings.write_current_buildings(spark, sf001, out)
-    buildings.write_current_buildings(spark, sf001, out)
-    assert _rows(spark.read.parquet(out)) == _rows(buildings.current_buildings(spark, sf001))
-    assert spark.read.parquet(out).groupBy("building_id").count().where(F.col("count") > 1).count() == 0
+    buildings.write_current_buildings(spark, sf001)
+    table = buildings.write_current_buildings(spark, sf001)
+    assert _rows(table) == _rows(buildings.current_buildings(spark, sf001))
+    assert table.groupBy("building_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_materialize_replaces_or_refuses(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS replaced")
+    name = f"t{uuid.uuid4().hex}"
+    spark.range(3).write.saveAsTable(f"replaced.{name}")
+    files = spark.table(f"replaced.{name}").inputFiles()
+    with pytest.raises(ValueError, match="overwrite is false"):
+        materialize(spark, spark.range(5), name, "replaced", overwrite=False)
+    with pytest.raises(ValueError, match="other columns"):
+        materialize(spark, spark.range(5).withColumn("more", F.lit(1)), name, "replaced")
+    assert spark.table(f"replaced.{name}").count() == 3
+    assert materialize(spark, spark.range(5), name, "replaced").collect() == [(f"replaced.{name}", 5)]
+    assert spark.table(f"replaced.{name}").count() == 5
+    assert spark.read.parquet(*files).count() == 3
