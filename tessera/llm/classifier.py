@@ -111,16 +111,20 @@ def train_classifier(texts: list[str], labels: list, passes: int = 5, rate: floa
     return Classifier(known, (vectors @ output).T.astype(np.float32).copy())
 
 
-def learn_classifier(labelled: DataFrame, rows: int = 3000, length: int = 4096) -> Classifier:
-    """Fit a classifier on (text, label): a sample of at most ``rows`` passages of ``length`` characters, each from a
-    place that depends on the text. Texts are dealt into ``rows`` cells by hash and the lowest hash of a cell is taken,
-    so the sample is chosen from all rows but its size is fixed. Rows without a label don't count, null texts are
-    empty, repeated rows count once."""
+def learn_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = 3000, length: int = 4096) -> Classifier:
+    """Fit a classifier on ``docs`` (key, text) and ``labels`` (key, label): a sample of at most ``rows`` passages of
+    ``length`` characters, each from a place that depends on its key. Keys are dealt into ``rows`` cells by hash and the
+    lowest hash of a cell is taken, so the sample is chosen from all labels but its size is fixed, and only its texts
+    are looked up. Rows without a key or a label don't count, null texts are empty, repeated rows count once."""
+    h = F.xxhash64(key)
+    sample = (labels.where(F.col(key).isNotNull() & F.col("label").isNotNull()).groupBy(F.pmod(h, F.lit(rows)).alias("cell"))
+              .agg(F.min(F.struct(h.alias("h"), F.col(key).alias("key"), "label")).alias("pick")).select("pick.*"))
     whole = F.coalesce("text", F.lit(""))
-    start = F.pmod(F.shiftright("h", 8), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
-    hashed = labelled.where("label is not null").select("label", whole.alias("text"), F.xxhash64(whole, "label").alias("h"))
-    picked = (hashed.select("h", F.struct("h", "label", F.substring(F.col("text"), start, F.lit(length)).alias("passage")).alias("pick"))
-              .groupBy(F.pmod("h", F.lit(rows)).alias("cell")).agg(F.min("pick").alias("pick")).orderBy("cell").select("pick.*").collect())
+    start = F.pmod(F.shiftright("h", 8), F.greatest(F.length(whole) - length, F.lit(0)) + 1).cast("int") + 1
+    # the sample has a fixed bound, so it may be sent to every task
+    found = docs.select(F.col(key).alias("key"), "text").join(F.broadcast(sample), "key")
+    picked = (found.select("h", "label", F.substring(whole, start, F.lit(length)).alias("passage"))
+              .groupBy("h", "label").agg(F.min("passage").alias("passage")).orderBy("h").collect())
     return train_classifier([r["passage"] for r in picked], [r["label"] for r in picked])
 
 
@@ -157,6 +161,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document as its text shows it, learned from two thirds of the labelled documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     marks = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    classifier = learn_classifier(docs.where(~held_out("doc_id", 3)).join(marks, "doc_id"))
+    classifier = learn_classifier(docs, marks.where(~held_out("doc_id", 3)))
     scored = score_documents(docs, classifier, label=1)
     return scored.select("doc_id", held_out("doc_id", 3).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
