@@ -264,250 +264,3 @@ def mercator_rings(rings):
     R = 6378137.0
     return [np.column_stack([R * np.radians(r[:, 0]), R * np.log(np.tan(np.pi / 4 + np.radians(r[:, 1]) / 2))])
             for r in rings]
-
-
-# ---------------------------------------------------------------- union of polygons
-
-
-def _oriented(rings, tol):
-    """Rings turned so that the region lies to their left."""
-    return [r if o > 0 else r[::-1].copy() for r, o in zip(rings, _ring_orientation(rings, tol))]
-
-
-def _box_of_edges(e):
-    return (min(e[:, 0].min(), e[:, 2].min()), min(e[:, 1].min(), e[:, 3].min()),
-            max(e[:, 0].max(), e[:, 2].max()), max(e[:, 1].max(), e[:, 3].max()))
-
-
-def _bbox_of(rings):
-    v = np.concatenate(rings)
-    return v[:, 0].min(), v[:, 1].min(), v[:, 0].max(), v[:, 1].max()
-
-
-def union_pieces(polys, clip=None):
-    """Boundary pieces of the union of ``polys`` (each a list of closed rings; even-odd region),
-    optionally clipped to the box ``clip`` = (x0, y0, x1, y1).
-
-    Returns (pieces, owner): ``pieces`` is an (n, 4) array of directed segments with the union on
-    their left; ``owner`` is the index of the polygon each piece comes from (for pieces of the clip
-    box, the polygon that covers them). Shared intersection points are computed once, so piece
-    endpoints match exactly and can be stitched into rings."""
-    allv = [r for p in polys for r in p]
-    if not allv:
-        return np.zeros((0, 4)), np.zeros(0, dtype=int)
-    tol = 1e-12 * _scale(*allv, np.asarray(clip if clip is not None else [0.0]))
-    delta = 1e3 * tol
-    polys = [_oriented(p, tol) for p in polys]
-    npoly = len(polys)
-    edges, owner = [], []
-    for i, p in enumerate(polys):
-        e, _ = _edges(p, True)
-        edges.append(e)
-        owner.append(np.full(len(e), i))
-    if clip is not None:
-        x0, y0, x1, y1 = clip
-        edges.append(np.array([[x0, y0, x1, y0], [x1, y0, x1, y1], [x1, y1, x0, y1], [x0, y1, x0, y0]], float))
-        owner.append(np.full(4, -1))
-    E = np.vstack(edges)
-    own = np.concatenate(owner)
-    boxes = [_bbox_of(p) for p in polys]
-    # with a clip box only edges meeting the box can bound the clipped union; the others are still
-    # used (below) to decide whether a point is inside their polygon
-    active = np.ones(len(E), dtype=bool)
-    if clip is not None:
-        x0, y0, x1, y1 = clip
-        active = ((np.minimum(E[:, 0], E[:, 2]) <= x1 + tol) & (np.maximum(E[:, 0], E[:, 2]) >= x0 - tol)
-                  & (np.minimum(E[:, 1], E[:, 3]) <= y1 + tol) & (np.maximum(E[:, 1], E[:, 3]) >= y0 - tol))
-    groups_all = [np.nonzero(own == i)[0] for i in range(npoly)]
-    groups = [g[active[g]] for g in groups_all] + ([np.nonzero(own == -1)[0]] if clip is not None else [])
-    gboxes = [(_box_of_edges(E[g]) if len(g) else None) for g in groups[:npoly]] + \
-        ([tuple(clip)] if clip is not None else [])
-    keep_groups = [k for k, b in enumerate(gboxes) if b is not None]
-    # split points per edge: list of (param, x, y)
-    splits = [[(0.0, E[k, 0], E[k, 1]), (1.0, E[k, 2], E[k, 3])] for k in range(len(E))]
-    order = sorted(keep_groups, key=lambda k: gboxes[k][0])
-    for ai in range(len(order)):
-        ga = order[ai]
-        ba = gboxes[ga]
-        for bi in range(ai + 1, len(order)):
-            gb = order[bi]
-            bb = gboxes[gb]
-            if bb[0] > ba[2] + tol:
-                break
-            if bb[1] > ba[3] + tol or bb[3] < ba[1] - tol:
-                continue
-            _add_splits(E, groups[ga], groups[gb], splits, tol)
-    pieces, pown = [], []
-    for k in np.nonzero(active)[0]:
-        sp = sorted(splits[k])
-        for m in range(len(sp) - 1):
-            (t0, ax, ay), (t1, bx, by) = sp[m], sp[m + 1]
-            if (ax, ay) != (bx, by) and np.hypot(bx - ax, by - ay) > tol:
-                pieces.append((ax, ay, bx, by))
-                pown.append(own[k])
-    if not pieces:
-        return np.zeros((0, 4)), np.zeros(0, dtype=int)
-    P = np.asarray(pieces)
-    O = np.asarray(pown)
-    mx, my = (P[:, 0] + P[:, 2]) / 2, (P[:, 1] + P[:, 3]) / 2
-    dx, dy = P[:, 2] - P[:, 0], P[:, 3] - P[:, 1]
-    ln = np.hypot(dx, dy)
-    lx, ly = mx - dy / ln * delta, my + dx / ln * delta
-    keep = O >= 0
-    cover = np.full(len(P), -1)
-    for j in range(npoly):
-        b = boxes[j]
-        near = (mx >= b[0] - tol) & (mx <= b[2] + tol) & (my >= b[1] - tol) & (my <= b[3] + tol) & (O != j)
-        if not near.any():
-            continue
-        idx = np.nonzero(near)[0]
-        ej = E[groups_all[j]]
-        cls = classify_points(mx[idx], my[idx], ej, tol)
-        poly_piece = O[idx] >= 0
-        inside = cls == 2
-        # polygon pieces strictly inside another polygon are interior to the union
-        keep[idx[inside & poly_piece]] = False
-        # clip-box pieces inside a polygon bound the clipped union
-        cl = idx[inside & ~poly_piece]
-        keep[cl] = True
-        cover[cl] = np.where(cover[cl] < 0, j, cover[cl])
-        on = idx[(cls == 1) & poly_piece]
-        if len(on):
-            same = classify_points(lx[on], ly[on], ej, tol) == 2
-            # a shared stretch with the region on the same side is kept once (lowest polygon index);
-            # with the regions on opposite sides it is interior to the union
-            drop = np.where(same, O[on] > j, True)
-            keep[on[drop]] = False
-    if clip is not None:
-        x0, y0, x1, y1 = clip
-        inbox = (mx > x0) & (mx < x1) & (my > y0) & (my < y1)
-        keep &= np.where(O >= 0, inbox, True)
-    O = np.where(O >= 0, O, cover)
-    return P[keep], O[keep]
-
-
-def _add_splits(E, ia, ib, splits, tol):
-    ea, eb = E[ia], E[ib]
-    ax0, ax1 = np.minimum(ea[:, 0], ea[:, 2]), np.maximum(ea[:, 0], ea[:, 2])
-    ay0, ay1 = np.minimum(ea[:, 1], ea[:, 3]), np.maximum(ea[:, 1], ea[:, 3])
-    bx0, bx1 = np.minimum(eb[:, 0], eb[:, 2]), np.maximum(eb[:, 0], eb[:, 2])
-    by0, by1 = np.minimum(eb[:, 1], eb[:, 3]), np.maximum(eb[:, 1], eb[:, 3])
-    i, j = np.nonzero((ax0[:, None] <= bx1[None, :] + tol) & (bx0[None, :] <= ax1[:, None] + tol)
-                      & (ay0[:, None] <= by1[None, :] + tol) & (by0[None, :] <= ay1[:, None] + tol))
-    if not len(i):
-        return
-    p, r = ea[i, :2], ea[i, 2:] - ea[i, :2]
-    q, s = eb[j, :2], eb[j, 2:] - eb[j, :2]
-    rxs = r[:, 0] * s[:, 1] - r[:, 1] * s[:, 0]
-    qp = q - p
-    rr, ss = (r * r).sum(1), (s * s).sum(1)
-    par = np.abs(rxs) <= 1e-12 * np.sqrt(rr * ss)
-    npar = ~par
-    if npar.any():
-        t = (qp[npar, 0] * s[npar, 1] - qp[npar, 1] * s[npar, 0]) / rxs[npar]
-        u = (qp[npar, 0] * r[npar, 1] - qp[npar, 1] * r[npar, 0]) / rxs[npar]
-        la, lb = np.sqrt(rr[npar]), np.sqrt(ss[npar])
-        ok = (t >= -tol / la) & (t <= 1 + tol / la) & (u >= -tol / lb) & (u <= 1 + tol / lb)
-        for k, (ii, jj, tt, uu) in enumerate(zip(i[npar][ok], j[npar][ok], t[ok], u[ok])):
-            tt, uu = min(max(tt, 0.0), 1.0), min(max(uu, 0.0), 1.0)
-            ga, gb = ia[ii], ib[jj]
-            # snap to an existing vertex when the crossing is at an end point
-            if tt in (0.0, 1.0):
-                x, y = (E[ga, 0], E[ga, 1]) if tt == 0.0 else (E[ga, 2], E[ga, 3])
-            elif uu in (0.0, 1.0):
-                x, y = (E[gb, 0], E[gb, 1]) if uu == 0.0 else (E[gb, 2], E[gb, 3])
-            else:
-                x, y = E[ga, 0] + tt * (E[ga, 2] - E[ga, 0]), E[ga, 1] + tt * (E[ga, 3] - E[ga, 1])
-            splits[ga].append((tt, x, y))
-            splits[gb].append((uu, x, y))
-    if par.any():
-        cr = qp[par, 0] * r[par, 1] - qp[par, 1] * r[par, 0]
-        col = np.abs(cr) <= tol * np.sqrt(rr[par])
-        for ii, jj in zip(i[par][col], j[par][col]):
-            ga, gb = ia[ii], ib[jj]
-            a0, a1, b0, b1 = E[ga, :2], E[ga, 2:], E[gb, :2], E[gb, 2:]
-            da, db = a1 - a0, b1 - b0
-            for pt in (b0, b1):
-                tt = float(np.dot(pt - a0, da) / np.dot(da, da))
-                if 0.0 < tt < 1.0:
-                    splits[ga].append((tt, pt[0], pt[1]))
-            for pt in (a0, a1):
-                uu = float(np.dot(pt - b0, db) / np.dot(db, db))
-                if 0.0 < uu < 1.0:
-                    splits[gb].append((uu, pt[0], pt[1]))
-
-
-def pieces_area(P: np.ndarray) -> float:
-    return float(0.5 * np.sum(P[:, 0] * P[:, 3] - P[:, 2] * P[:, 1])) if len(P) else 0.0
-
-
-def stitch_rings(P: np.ndarray):
-    """Closed rings from directed pieces whose endpoints match exactly."""
-    starts = {}
-    for k, (x0, y0, _, _) in enumerate(P):
-        starts.setdefault((x0, y0), []).append(k)
-    used = np.zeros(len(P), dtype=bool)
-    rings = []
-    for k0 in range(len(P)):
-        if used[k0]:
-            continue
-        ring = [(P[k0, 0], P[k0, 1])]
-        k = k0
-        while True:
-            used[k] = True
-            end = (P[k, 2], P[k, 3])
-            ring.append(end)
-            if end == ring[0]:
-                break
-            nxt = [c for c in starts.get(end, []) if not used[c]]
-            if not nxt:
-                break
-            k = nxt[0]
-        if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(np.asarray(ring))
-    return rings
-
-
-def rings_to_polygons(rings):
-    """Group counter-clockwise shells with the clockwise holes they contain; (kind, parts)."""
-    def area2(r):
-        return float(np.sum(r[:-1, 0] * r[1:, 1] - r[1:, 0] * r[:-1, 1]))
-
-    shells = [r for r in rings if area2(r) > 0]
-    holes = [r for r in rings if area2(r) <= 0]
-    parts = [[s] for s in shells]
-    for h in holes:
-        probe = h[0]
-        for p in parts:
-            e, _ = _edges([p[0]], True)
-            if classify_points(np.array([probe[0]]), np.array([probe[1]]), e, 0.0)[0] >= 1:
-                p.append(h)
-                break
-    if len(parts) == 1:
-        return "POLYGON", parts
-    return "MULTIPOLYGON", parts
-
-
-def regular_polygon(cx: float, cy: float, d: float, n: int = 32) -> np.ndarray:
-    """Closed ring of ``n`` vertices at distance ``d`` around (cx, cy), vertex i at angle 2*pi*i/n."""
-    a = 2 * np.pi * np.arange(n) / n
-    r = np.column_stack([cx + d * np.cos(a), cy + d * np.sin(a)])
-    return np.vstack([r, r[:1]])
-
-
-def line_buffer_polygons(lines, d: float, n: int = 32):
-    """Pieces whose union is the buffer of the lines: a disc at every vertex, a rectangle along every
-    segment."""
-    polys = []
-    for ln in lines:
-        for v in ln:
-            polys.append([regular_polygon(v[0], v[1], d, n)])
-        for a, b in zip(ln[:-1], ln[1:]):
-            t = b - a
-            L = float(np.hypot(*t))
-            if L == 0:
-                continue
-            nx, ny = -t[1] / L * d, t[0] / L * d
-            polys.append([np.array([[a[0] - nx, a[1] - ny], [b[0] - nx, b[1] - ny], [b[0] + nx, b[1] + ny],
-                                    [a[0] + nx, a[1] + ny], [a[0] - nx, a[1] - ny]])])
-    return polys

@@ -111,6 +111,27 @@ def snapshot_list(base: DataFrame, changes: DataFrame, key: str = "parcel_id") -
                     F.col("live_parcels").cast("long")))
 
 
+def validity_history(base: DataFrame, changes: DataFrame, key: str = "parcel_id") -> DataFrame:
+    """Every version of every key with the span in which it held: from its own commit (``from_sequence``,
+    ``valid_from``) up to the key's next change (``to_sequence``, ``valid_to``), both null while none follows.
+    Deletes end a version and open none. The window per key is bounded by the number of commits."""
+    one = base.dropDuplicates([key])
+    first = one.select(key, F.lit(1).cast("long").alias("from_sequence"), F.col("recorded_at").alias("valid_from"),
+                       F.lit("insert").alias("op"), *VALUE_COLUMNS)
+    later = normalized_changes(changes).select(key, F.col("sequence_number").alias("from_sequence"),
+                                               F.col("committed_at").alias("valid_from"), "op", *VALUE_COLUMNS)
+    following = Window.partitionBy(key).orderBy("from_sequence")
+    versions = (first.unionByName(later).withColumn("to_sequence", F.lead("from_sequence").over(following))
+                .withColumn("valid_to", F.lead("valid_from").over(following)))
+    return versions.where(F.col("op").isin("insert", "update")).select(
+        key, "from_sequence", "to_sequence", "valid_from", "valid_to", *VALUE_COLUMNS)
+
+
+def history_as_of(history: DataFrame, sequence: int) -> DataFrame:
+    """The rows of a :func:`validity_history` that held after commit ``sequence``: a plain filter."""
+    return history.where((F.col("from_sequence") <= sequence) & (F.col("to_sequence").isNull() | (F.col("to_sequence") > sequence)))
+
+
 def diff_states(old: DataFrame, new: DataFrame, key: str = "parcel_id", value: str = "assessed_value") -> DataFrame:
     """Keys added, removed or changed between two states (null equals null)."""
     o, n = old.alias("o"), new.alias("n")

@@ -176,9 +176,10 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polys: DataFrame, shap
 
 
 def box_pairs(left: DataFrame, right: DataFrame, lbox: tuple[str, str, str, str], rbox: tuple[str, str, str, str],
-              cell: float, grow: float = 0.0, max_cells: int = 4096) -> DataFrame:
-    """Pairs of rows whose boxes (grown by ``grow`` on the left) share a point, via a grid equi-join
-    with reference-point de-duplication. Boxes are given as column names (xmin, ymin, xmax, ymax)."""
+              cell: float, grow: float = 0.0, on: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of rows whose boxes (grown by ``grow`` on the left) share a point and that are equal in the columns
+    ``on``, via a grid equi-join with reference-point de-duplication. Boxes are given as column names (xmin, ymin,
+    xmax, ymax)."""
     def prep(df, box, g, tag):
         x0, y0, x1, y1 = [F.col(c) for c in box]
         gx0, gy0, gx1, gy1 = x0 - g, y0 - g, x1 + g, y1 + g
@@ -194,7 +195,7 @@ def box_pairs(left: DataFrame, right: DataFrame, lbox: tuple[str, str, str, str]
 
     lp = prep(left, lbox, grow, "l")
     rp = prep(right, rbox, 0.0, "r")
-    j = lp.join(rp, ["_cx", "_cy"], "inner")
+    j = lp.join(rp, ["_cx", "_cy", *on], "inner")
     inter = ((F.col("_lx0") <= F.col("_rx1")) & (F.col("_rx0") <= F.col("_lx1"))
              & (F.col("_ly0") <= F.col("_ry1")) & (F.col("_ry0") <= F.col("_ly1")))
     refx = F.greatest(F.col("_lx0"), F.col("_rx0"))
@@ -219,3 +220,24 @@ def point_pairs_within(left: DataFrame, right: DataFrame, lxy: tuple[str, str],
           .withColumn("_cx", F.floor(rx / d)).withColumn("_cy", F.floor(ry / d)))
     j = lk.join(rk, ["_cx", "_cy"], "inner").drop("_cx", "_cy")
     return j.where(F.hypot(lx - rx, ly - ry) <= F.lit(d))
+
+
+def count_points_within(spots: DataFrame, key: str, points: DataFrame, d: float, parts: int = 10) -> DataFrame:
+    """(``key``, n): how many ``points`` (x, y) lie within planar distance ``d`` (inclusive) of each of the distinct
+    ``spots`` (``key``, x, y); spots without any are left out.
+
+    Points are counted by cells of size ``d / parts`` first. Cells wholly within reach add their count; only the points
+    of cells on the rim are compared one by one, so a crowded place makes few pairs."""
+    c = d / parts
+    edge = 1e-6  # cells within a micrometre of the rim are compared as well, whatever the rounding
+    placed = points.where("x is not null and y is not null").select("x", "y", F.floor(F.col("x") / c).alias("cx"), F.floor(F.col("y") / c).alias("cy"))
+    cells = spots.select(key, F.col("x").alias("px"), F.col("y").alias("py")).select("*", F.explode(F.expr(
+        f"sequence(floor((px - {d}D) / {c}D), floor((px + {d}D) / {c}D))")).alias("cx")).select("*", F.explode(F.expr(
+            f"sequence(floor((py - {d}D) / {c}D), floor((py + {d}D) / {c}D))")).alias("cy"))
+    near_x, near_y = (F.greatest(F.col(a) * c - F.col(p), F.col(p) - (F.col(a) + 1) * c, F.lit(0.0)) for a, p in (("cx", "px"), ("cy", "py")))
+    far_x, far_y = (F.greatest(F.col(p) - F.col(a) * c, (F.col(a) + 1) * c - F.col(p)) for a, p in (("cx", "px"), ("cy", "py")))
+    cells = cells.where(F.hypot(near_x, near_y) <= d + edge).withColumn("whole", F.hypot(far_x, far_y) < d - edge)
+    counts = placed.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    inner = cells.where("whole").join(counts, ["cx", "cy"]).select(key, "n")
+    rim = cells.where("not whole").join(placed, ["cx", "cy"]).where(F.hypot(F.col("x") - F.col("px"), F.col("y") - F.col("py")) <= d)
+    return inner.unionByName(rim.select(key, F.lit(1).cast("long").alias("n"))).groupBy(key).agg(F.sum("n").alias("n"))

@@ -52,6 +52,15 @@ def parcel_diff(spark: SparkSession, folder: str, seq_a: int = 10, seq_b: int =
                          C.state_as_of(base, changes, max_sequence=seq_b))
 
 
+def parcel_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the validity history of the parcel table to ``out`` (by default a new folder in the session's shared
+    folder) and return it. Rows are ordered by commit within each file, so an as-of filter skips row groups."""
+    out = out or scratch_path(spark, f"parcel-history-{uuid.uuid4().hex}")
+    history = C.validity_history(load(spark, folder, "parcels"), load(spark, folder, "parcel_changes"))
+    history.sortWithinPartitions("from_sequence").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Each parcel's assessed value next to the value of its previous insert / update.
 PREVIOUS_VALUE_SQL = """
 WITH changes AS (
@@ -172,6 +181,20 @@ def snapshot_diff_reference_sql(seq_a: int = 10, seq_b: int = 30) -> str:
 # The state at the latest commit whose sequence number is at most 20.
 STATE_AT_COMMIT_20_REFERENCE_SQL = parcel_state_reference_sql(
     "(SELECT max(sequence_number) FROM parcel_changes WHERE sequence_number <= 20)")
+# Every version of every parcel, its end found by a self-join on the next change.
+PARCEL_HISTORY_REFERENCE_SQL = """
+WITH ch AS (SELECT DISTINCT parcel_id, sequence_number, committed_at, lower(trim(op)) AS op, apn, land_use, assessed_value, year_built,
+                   geometry FROM parcel_changes),
+v AS (SELECT DISTINCT ON (parcel_id) parcel_id, 1 AS s, recorded_at AS t, apn, land_use, assessed_value, year_built, geometry FROM parcels
+      UNION ALL
+      SELECT parcel_id, sequence_number, committed_at, apn, land_use, assessed_value, year_built, geometry FROM ch WHERE op IN ('insert', 'update'))
+SELECT v.parcel_id, s AS from_sequence, min(n.sequence_number) AS to_sequence, t AS valid_from, min(n.committed_at) AS valid_to,
+       any_value(v.apn) AS apn, any_value(v.land_use) AS land_use, any_value(v.assessed_value) AS assessed_value,
+       any_value(v.year_built) AS year_built, any_value(v.geometry) AS geometry
+FROM v LEFT JOIN ch n ON n.parcel_id = v.parcel_id AND n.sequence_number > v.s
+GROUP BY v.parcel_id, s, t
+"""
+
 STATE_AT_MOMENT_REFERENCE_SQL = parcel_state_reference_sql(max_ts="TIMESTAMPTZ '2025-12-01 00:00:00+00'")
 
 

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions import overlay
 from tessera.functions import wkb as W
-from tessera.functions.kernels import pieces_area, regular_polygon, relate_rings, union_pieces
-from tessera.operators.buffers import disc_components, dissolve_tiles
+from tessera.functions.kernels import relate_rings
+from tessera.operators.buffers import disc_components, disc_edges, disc_outlines
+from tessera.operators.coverage import edges_of
 from tessera.operators.relate import relate_join, valid_geometries
 
 
@@ -16,13 +18,24 @@ def _centers(seed=11, n=120):
     return [(i, float(x), float(y)) for i, (x, y) in enumerate(xy)]
 
 
-def test_tiled_union_area_equals_untiled(spark):
+def _ring(center, d):
+    corners = disc_edges(np.array([center]), d)[:, :2]
+    return np.vstack([corners, corners[:1]])
+
+
+def _outline(points, d):
+    edges = disc_edges(np.array(points), d)
+    return overlay.boundary(edges, overlay.one_layer(edges), overlay.covered)
+
+
+def test_tiled_outline_equals_untiled(spark):
     d = 100.0
     pts = _centers()
     df = spark.createDataFrame(pts, "cid long, cx double, cy double")
-    got = sum(r.area_m2 for r in dissolve_tiles(df, d).collect())
-    P, _ = union_pieces([[regular_polygon(x, y, d)] for _, x, y in pts])
-    assert got == pytest.approx(pieces_area(P), rel=1e-9)
+    got = np.concatenate([edges_of(r.edges) for r in disc_outlines(df, d).collect()])
+    whole = _outline([(x, y) for _, x, y in pts], d)
+    assert overlay.area(got) == pytest.approx(overlay.area(whole), rel=1e-9)
+    assert sorted(map(len, overlay.polygons(got))) == sorted(map(len, overlay.polygons(whole)))
 
 
 def test_parts_partition_the_area(spark):
@@ -30,22 +43,22 @@ def test_parts_partition_the_area(spark):
     pts = _centers(seed=4, n=60)
     df = spark.createDataFrame(pts, "cid long, cx double, cy double")
     comp = {r.id: r.component for r in disc_components(df, d).collect()}
-    tiles = dissolve_tiles(df, d).collect()
     per = {}
-    for r in tiles:
-        per[comp[r.owner]] = per.get(comp[r.owner], 0.0) + r.area_m2
-    # each part's area equals the untiled union of its own discs
+    for r in disc_outlines(df, d).collect():
+        per.setdefault(comp[r.owner], []).append(edges_of(r.edges))
+    # each part's outline is that of the untiled union of its own discs, and in one piece
     for c in set(comp.values()):
+        pieces = np.concatenate(per[c])
         members = [(x, y) for i, x, y in pts if comp[i] == c]
-        P, _ = union_pieces([[regular_polygon(x, y, d)] for x, y in members])
-        assert per[c] == pytest.approx(pieces_area(P), rel=1e-9)
+        assert overlay.area(pieces) == pytest.approx(overlay.area(_outline(members, d)), rel=1e-9)
+        assert len(overlay.polygons(pieces)) == 1
     # discs in different parts never share a point
     by = {i: (x, y) for i, x, y in pts}
     ids = sorted(by)
     for a in ids[:30]:
         for b in ids:
             if comp[a] != comp[b]:
-                r = relate_rings([regular_polygon(*by[a], d)], [regular_polygon(*by[b], d)])
+                r = relate_rings([_ring(by[a], d)], [_ring(by[b], d)])
                 assert not r["intersects"]
 
 

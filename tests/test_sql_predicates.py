@@ -4,7 +4,7 @@ import pytest
 
 from tessera.functions import wkb as W
 from tessera.functions.geometry import shape
-from tessera.functions.sql import register_spatial_functions
+from tessera.functions.sql import expand_aggregates, register_spatial_functions
 from tessera.operators.spatial_join import points_in_polygons
 from tessera.session import spread
 
@@ -78,11 +78,34 @@ def test_spreading_an_aggregate_runs_no_job(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("wkt", ["POINT(10 10)", "LINESTRING(10 10, 10.1 10)", "POLYGON((10 10, 10.1 10, 10.1 10.1, 10 10))"])
+@pytest.mark.parametrize("wkt", ["POINT(10 10)", "LINESTRING(10 10, 30 10)", "POLYGON((10 10, 30 10, 30 9, 10 10))"])
 def test_buffer_in_sql(spark, wkt):
     register_spatial_functions(spark)
-    row = spark.sql(f"""WITH g AS (SELECT ST_GeomFromText('{wkt}') AS g, ST_GeomFromText('POINT(10 10.008)') AS near,
-                                          ST_GeomFromText('POINT(10 9.98)') AS far)
-                        SELECT ST_Contains(ST_Buffer(g, 1000D), near), ST_Contains(ST_Buffer(g, 1000D), far),
+    row = spark.sql(f"""WITH g AS (SELECT ST_GeomFromText('{wkt}') AS g, ST_GeomFromText('POINT(10 12.9)') AS near,
+                                          ST_GeomFromText('POINT(10 13.1)') AS far)
+                        SELECT ST_Contains(ST_Buffer(g, 3D), near), ST_Contains(ST_Buffer(g, 3D), far),
                                ST_Buffer(g, 0D) IS NULL FROM g""").first()
     assert tuple(row) == (True, False, True)
+
+
+def test_buffer_of_projected_geometry(spark):
+    register_spatial_functions(spark)
+    row = spark.sql("""SELECT ST_Transform(ST_Buffer(ST_Transform(g, 'EPSG:4326', 'EPSG:3857'), 20), 'EPSG:3857', 'EPSG:4326') AS b
+                       FROM (SELECT ST_Point(-97.65D, 30.27D) AS g)""").selectExpr("ST_XMax(b)", "ST_YMin(b)").first()
+    assert row[0] == pytest.approx(-97.65 + 20 / 111319.49, abs=1e-9)
+    assert 30.27 - 20 / 111319.49 < row[1] < 30.27 - 17 / 111319.49
+
+
+def test_aggregates_in_sql(spark):
+    register_spatial_functions(spark)
+    rows = [("a", "POLYGON((0 0, 4 0, 4 4, 0 4, 0 0))"), ("a", "POLYGON((2 2, 2 6, 6 6, 6 2, 2 2))"), ("a", "POINT(9 -1)"), ("a", None),
+            ("b", "POLYGON((0 0, 1 0, 1 1, 0 0))"), ("b", "POLYGON((1 1, 2 1, 2 2, 1 1))"), ("b", "POLYGON((0 0, 1 0, 1 1, 0 0))"), ("c", None)]
+    spark.createDataFrame(rows, "k string, wkt string").selectExpr("k", "ST_GeomFromText(wkt) AS g").createOrReplaceTempView("shapes")
+    statement = """SELECT k, count(*) AS n, st_extent(g) AS box, ST_Area(ST_Union_Agg(ST_Envelope((g)))) AS boxes, ST_GeometryType(ST_Union_Agg(g)) AS kind,
+                          ST_Area(ST_Union_Agg(g)) AS area, ') ST_Extent(' AS quoted -- ST_Extent(
+                   FROM shapes GROUP BY k"""
+    got = {r["k"]: r for r in spark.sql(expand_aggregates(statement)).selectExpr("*", "ST_AsText(box) AS wkt").collect()}
+    assert (got["a"]["n"], got["a"]["kind"], got["a"]["area"]) == (4, "POLYGON", pytest.approx(28))
+    assert got["a"]["wkt"].replace(", ", ",") == "POLYGON ((0 -1,9 -1,9 6,0 6,0 -1))"
+    assert (got["b"]["n"], got["b"]["kind"], got["b"]["area"], got["b"]["boxes"]) == (3, "MULTIPOLYGON", pytest.approx(1), pytest.approx(2))
+    assert (got["c"]["n"], got["c"]["box"], got["c"]["area"], got["c"]["quoted"]) == (1, None, None, ") ST_Extent(")
