@@ -331,3 +331,22 @@ def _kind_udf(s: pd.Series) -> pd.Series:
 def geometry_kind(col) -> Column:
     """Upper-case WKB type name, 'UNREADABLE' when the value does not decode, null for null."""
     return _kind_udf(F.col(col) if isinstance(col, str) else col)
+
+
+def _refusal(buf) -> str | None:
+    if buf is None:
+        return "null"
+    try:
+        _, parts = W.decode_wkb(buf)
+    except W.GeometryError:
+        return "unreadable"
+    vertices = [r for r in W.all_rings(parts) if len(r)]
+    if not vertices:
+        return "empty"
+    return None if all(np.isfinite(r).all() for r in vertices) else "non_finite"
+
+
+@F.pandas_udf(T.StringType())
+def geometry_refusal(geometries: pd.Series) -> pd.Series:
+    """Why a stored geometry can't be used: null, unreadable, empty or non_finite; null if it can."""
+    return pd.Series([_refusal(b) for b in geometries], dtype=object)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import as_geojson, point_xy
+from tessera.functions.geometry import as_geojson, geometry_refusal, point_xy
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -24,9 +24,10 @@ def point_features(df: DataFrame, geometry_column: str = "geometry", properties:
 
 
 def shape_features(df: DataFrame, geometry_column: str = "geometry", properties: list[str] | None = None) -> Column:
-    """GeoJSON Feature text for any geometry kind (geometry rendered by the codec)."""
+    """GeoJSON Feature text for any geometry kind (geometry rendered by the codec). A geometry without a place, such
+    as an empty polygon, is written as JSON null."""
     props = properties if properties is not None else [c for c in df.columns if c != geometry_column]
-    gj = F.coalesce(as_geojson(geometry_column), F.lit("null"))
+    gj = F.coalesce(F.when(geometry_refusal(geometry_column).isNull(), as_geojson(geometry_column)), F.lit("null"))
     pr = F.to_json(F.struct(*[F.col(f"`{c}`") for c in props]), JSON_OPTIONS) if props else F.lit("{}")
     return F.concat(F.lit('{"type": "Feature", "geometry": '), gj, F.lit(', "properties": '), pr, F.lit("}"))
 

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.functions import wkb as W
+from tessera.functions.geometry import geometry_refusal
 from tessera.operators.sinks import materialize
 from tessera.plans.buildings import current_buildings
 from tessera.plans.cadastre import current_parcels
@@ -23,25 +20,6 @@ SOURCES = {"pings": ("pings",), "buildings": ("buildings",), "parcels": ("parcel
            "zones": ("zones",), "uploads": ("geo_uploads",)}
 
 
-def _refusal(buf) -> str | None:
-    if buf is None:
-        return "null"
-    try:
-        _, parts = W.decode_wkb(buf)
-    except W.GeometryError:
-        return "unreadable"
-    vertices = [r for r in W.all_rings(parts) if len(r)]
-    if not vertices:
-        return "empty"
-    return None if all(np.isfinite(r).all() for r in vertices) else "non_finite"
-
-
-@F.pandas_udf(T.StringType())
-def geometry_refusal(geometries: pd.Series) -> pd.Series:
-    """Why a stored geometry can't be used: null, unreadable, empty or non_finite; null if it can."""
-    return pd.Series([_refusal(b) for b in geometries], dtype=object)
-
-
 def _checked_features(spark: SparkSession, folder: str, table: str, key: str) -> tuple[DataFrame, DataFrame]:
     rows = load(spark, folder, table)
     judged = spread(rows.dropDuplicates([key]), force=True).withColumn("_reason", geometry_refusal("geometry")).checkpoint()

@@ -5,10 +5,12 @@ import os
 import tempfile
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.sinks import materialize
+from tessera.functions import wkb as W
+from tessera.operators.sinks import materialize, shape_features
 from tessera.plans import buildings, catalog, uploads
 from tessera.sources import ingest as I
 
@@ -68,3 +70,11 @@ def test_materialize_replaces_or_refuses(spark):
     assert materialize(spark, spark.range(5), name, "replaced").collect() == [(f"replaced.{name}", 5)]
     assert spark.table(f"replaced.{name}").count() == 5
     assert spark.read.parquet(*files).count() == 3
+
+
+def test_features_without_a_place_have_null_geometry(spark):
+    square = W.encode_wkb("POLYGON", [[np.array([[0, 0], [1, 0], [1, 1], [0, 0]], dtype=float)]])
+    rows = [(1, square), (2, W.encode_wkb("POLYGON", [[]])), (3, None), (4, b"junk")]
+    table = spark.createDataFrame(rows, "zone_id long, geometry binary")
+    features = [json.loads(r[0]) for r in table.orderBy("zone_id").select(shape_features(table)).collect()]
+    assert [f["geometry"] and f["geometry"]["type"] for f in features] == ["Polygon", None, None, None]
