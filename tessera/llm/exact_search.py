@@ -45,20 +45,21 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row
             known = np.einsum("qd,qkd->qk", queries[step], rows[likely])
             known[np.take_along_axis(bound, likely, axis=1) == -np.inf] = -np.inf
             floor[step] = np.maximum(floor[step], known.min(axis=1))
-        # bounds are rounded, scores are whole numbers
+        # bounds and the scores of this first pass are rounded, final scores are whole numbers
         slack = 1e-9 * np.abs(bound).max(initial=0, where=np.isfinite(bound)) + 0.5
-        q, r = np.nonzero((bound >= floor[step, None] - slack) & (bound > -np.inf))
+        near = (bound >= floor[step, None] - slack) & (bound > -np.inf)
         for own, other in zip(coarse[1:], fine[1:], strict=True):
-            near = np.einsum("ij,ij->i", own[step][q], other[r]) >= floor[step][q] - slack
-            q, r = q[near], r[near]
-        score = np.einsum("ij,ij->i", queries[step][q], rows[r])
-        keep = score >= floor[step][q]
-        q, r, score = q[keep], r[keep], score[keep]
-        order = np.lexsort((row_ids[r], -score, q))
-        q, r, score = q[order], r[order], score[order]
+            near &= own[step] @ other.T >= floor[step, None] - slack
+        score = np.where(near, queries[step] @ rows.T, -np.inf)
+        if len(rows) > k:
+            floor[step] = np.maximum(floor[step], np.partition(score, -k, axis=1)[:, -k] - slack)
+        q, r = np.nonzero((score >= floor[step, None] - slack) & near)
+        exact = np.einsum("ij,ij->i", queries[step][q].astype(np.int64), rows[r].astype(np.int64))
+        order = np.lexsort((row_ids[r], -exact, q))
+        q, r, exact = q[order], r[order], exact[order]
         first = np.searchsorted(q, q)
         top = np.arange(len(q)) - first < k
-        out.append((q[top] + at, r[top], score[top]))
+        out.append((q[top] + at, r[top], exact[top]))
     return tuple(np.concatenate(part) for part in zip(*out, strict=True))
 
 
@@ -66,7 +67,7 @@ def nearest_exact(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
     """The ``k`` rows with the highest inner product for each row of ``vectors`` that is a query.
 
     ``vectors`` is a table of :func:`usable_vectors`. Components become floor(scale * x), so scores are whole
-    numbers and exact as long as they stay below 2 to the power 53. (query_id, rank, vec_id, score), ties to
+    numbers, exact up to 64 bits. (query_id, rank, vec_id, score), ties to
     the smaller id; a query itself and vectors of another length are no candidates. Queries and rows are
     packed into matrices and meet on a grid: every block of queries visits every group of rows, and a task holds
     one block and one matrix of rows at a time."""
@@ -90,7 +91,7 @@ def nearest_exact(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
                 rows = np.frombuffer(ids, dtype=np.int64)
                 q, r, score = best_pairs(np.frombuffer(query_data).reshape(-1, size), own,
                                          np.frombuffer(data).reshape(-1, size), rows, k, floor)
-                yield pd.DataFrame({"query_id": own[q], "vec_id": rows[r], "score": score.astype(np.int64)})
+                yield pd.DataFrame({"query_id": own[q], "vec_id": rows[r], "score": score})
 
     found = (left.join(right, ["size", "group"]).select("size", "query_ids", "queries", "ids", "data")
              .mapInPandas(search, "query_id long, vec_id long, score long"))

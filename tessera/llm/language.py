@@ -159,11 +159,12 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def identify_languages(docs: DataFrame, parser: CrossParser, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the margin over the second-best language (0 to 1).
+    """``docs`` with ``lang_pred``, ``score``, the margin over the second-best language (0 to 1), and ``has_letters``.
 
     The language wins whose sample needs the fewest phrases, each weighed by the bits that point to it.
     A tie goes to the first language by name. Texts that are null or have no letter, and all texts if no
-    language was learned, are ``und`` with score 0. Input columns of the two names are replaced."""
+    language was learned, are ``und`` with score 0; ``has_letters`` tells these cases, and a label of that name, apart.
+    Input columns of the three names are replaced."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(parser)
@@ -172,20 +173,22 @@ def identify_languages(docs: DataFrame, parser: CrossParser, text: str = "text")
         parser = shared.value
         best_of: list[str] = []
         margins: list[float] = []
+        letters: list[bool] = []
         for block in _blocks(texts):
             cost = phrase_counts(parser, [_plain(t) for t in block]) * parser.bits
             for t, c in zip(block, cost, strict=True):
-                known = len(c) and any(map(str.isalpha, t))
+                letters.append(any(map(str.isalpha, t)))
+                known = len(c) and letters[-1]
                 best = int(np.argmin(c)) if known else -1
                 second = np.delete(c, best).min() if known and len(c) > 1 else np.inf
                 best_of.append(parser.languages[best] if known else UNKNOWN)
                 margins.append(float(1 - c[best] / second) if known else 0.0)
-        return pa.StructArray.from_arrays([pa.array(best_of, pa.string()), pa.array(margins, pa.float64())],
-                                          ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([pa.array(best_of, pa.string()), pa.array(margins, pa.float64()), pa.array(letters, pa.bool_())],
+                                          ["lang_pred", "score", "has_letters"])
 
-    found = F.arrow_udf(predict, "lang_pred string, score double")
+    found = F.arrow_udf(predict, "lang_pred string, score double, has_letters boolean")
     rows = docs.select(packed_row(docs), found(F.col(text)).alias("found"))
-    return unpacked_row(rows, {"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")})
+    return unpacked_row(rows, {c: F.col(f"found.{c}") for c in ("lang_pred", "score", "has_letters")})
 
 
 def held_out(doc_id: str, parts: int) -> F.Column:

@@ -41,8 +41,9 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Remember new words. A word of letters and one mark is two tokens' worth of text that the
-        vocabulary never joins, so its letters are tokenized once for all marks."""
-        split = [(w[:-1], w[-1]) if w[-1:] in MARKS and w[:-1].isalpha() else (w, "") for w in words]
+        vocabulary never joins, so its letters are tokenized once for all marks. (In lower case some
+        letters, such as a dotted capital I, end in an accent that the vocabulary may join with a mark.)"""
+        split = [(w[:-1], w[-1]) if w[-1:] in MARKS and w[:-1].isalpha() and w[:-1].lower()[-1].isalpha() else (w, "") for w in words]
         parts = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.index]
         # the text of plain words is what the model splits; others have to be normalized first
         plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterable
+from string import ascii_lowercase
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Names of an account, bare random strings and addresses of a service.
 _USER = re.compile(r"(?ai:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9@_.-]{3,})")
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
-_ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]*://[^\s\"'<>]+")
+_ADDRESS = re.compile(r"://[^\s\"'<>]+")
+_IN_SCHEME = "0123456789+.-"
 _RANDOM = (re.compile("[A-Z]"), re.compile("[a-z]"), re.compile("[0-9]"))
 
 Span = tuple[int, int, int]  # start, index of the kind, end
@@ -57,6 +60,21 @@ class _Intervals:
         return before > 0 and self.reach[before - 1] > low
 
 
+def _endpoints(text: str) -> list[Span]:
+    """Addresses with their scheme (a letter, then letters, digits or any of ``+.-``), found from the ``://`` on so that
+    a long run of letters is read once."""
+    out, free, at = [], 0, text.find("://")
+    while at >= 0:
+        before = text[free:at]
+        scheme = before[len(before.rstrip(ascii_lowercase + _IN_SCHEME)):].lstrip(_IN_SCHEME)
+        match = _ADDRESS.match(text, at) if scheme else None
+        if match:
+            out.append((at - len(scheme), 5, match.end()))
+        free = match.end() if match else at + 1
+        at = text.find("://", free)
+    return out
+
+
 def linked_spans(text: str, certain: list[Span], scope: int = 200) -> list[Span]:
     """Weak candidates that belong to a credential of several parts.
 
@@ -64,10 +82,12 @@ def linked_spans(text: str, certain: list[Span], scope: int = 200) -> list[Span]
     ``scope`` characters; an address needs both. Candidates inside a certain span are left out."""
     found = _Intervals(certain)
 
-    def weak(kind: int, pattern: re.Pattern) -> list[Span]:
-        spans = ((m.start(), kind, m.end()) for m in pattern.finditer(text))
+    def apart(spans: Iterable[Span]) -> list[Span]:
         return [s for s in spans if not found.meets(s[0], s[2])]
 
+    def weak(kind: int, pattern: re.Pattern) -> list[Span]:
+        return apart((m.start(), kind, m.end()) for m in pattern.finditer(text))
+
     users = weak(3, _USER) if _assigns(text) else []
     names = [s for s in certain if s[1] == 1] + users
     if not names:
@@ -80,7 +100,7 @@ def linked_spans(text: str, certain: list[Span], scope: int = 200) -> list[Span]
     out = [s for s in users if near_secret.meets(s[0] - scope, s[2] + scope)]
     out += [s for s in keys if near_name.meets(s[0] - scope, s[2] + scope)]
     if "://" in text:
-        out += [s for s in weak(5, _ENDPOINT) if near_name.meets(s[0] - scope, s[2] + scope)
+        out += [s for s in apart(_endpoints(text)) if near_name.meets(s[0] - scope, s[2] + scope)
                 and near_secret.meets(s[0] - scope, s[2] + scope)]
     return out
 
@@ -128,7 +148,8 @@ def _masked(texts: pd.Series) -> pd.Series:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every span that :func:`scan_secrets` finds replaced by ``[secret]``, overlapping spans by one."""
+    """``docs`` with every span that :func:`scan_secrets` finds replaced by ``[secret]``, overlapping spans by one.
+    Null texts stay null, texts without secrets stay as they are, repeated rows get equal results."""
     ship_package(docs.sparkSession)
     rows = docs.select(packed_row(docs), F.pandas_udf(_masked, "string")(F.col(text)).alias("masked"))
     return unpacked_row(rows, {text: F.col("masked")})

@@ -36,3 +36,15 @@ def test_few_rows(spark, folder_of):
     for rows in ([], [(50, [1.0])], [(50, [1.0]), (51, [-2.0])]):
         table = spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)
         assert sorted(map(tuple, exact_neighbours(spark, folder_of(embeddings=table)).collect())) == brute(rows, 50, 5)
+
+
+def test_large_scores_are_exact(spark, folder_of):
+    rng = np.random.default_rng(17)
+    rows = [(i, (300_000 + rng.integers(0, 9, size=40) / 256).tolist()) for i in range(300)]
+    table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    whole = {i: [int(256 * x // 1) for x in v] for i, v in rows}
+    expected = []
+    for q in range(0, 300, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    assert sorted(map(tuple, exact_neighbours(spark, folder_of(embeddings=table)).collect())) == sorted(expected)

@@ -86,6 +86,7 @@ def test_word_tokenizer_equals_the_tokenizer(vocabulary):
     texts = ["", " ", "The cat, the dog. THE END...", "á b ́x \x1c y\x85z\xa0q", "don't WE'LL ΑΣ <|endoftext|> <|ENDOFTEXT|> x",
              " \t\r\n", "漢字か゚ ½ ﬁ k", "É,É. e.g. a.,b ,. x" * 30, "z" * 500]
     plain = Tokenizer.from_file(vocabulary)
+    texts += ["M. İ. Kaya, İ, ve İ!", "Aİ. bİ: ẞ. ŉ,"]
     words = WordTokenizer(vocabulary)
     for _ in range(2):
         assert [i.tolist() for i in words.encode(texts)] == [[*plain.encode(t, add_special_tokens=False).ids, 0] for t in texts]

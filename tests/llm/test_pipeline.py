@@ -29,3 +29,11 @@ def test_empty_table(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark, documents):
+    rows = [(i, f"the river house number {i} stands by the water") for i in range(20)]
+    unlabelled, named = documents(rows, lang=None), documents(rows, lang="und")
+    name, keep = corpus_pipeline.STAGES[0]
+    for docs in (unlabelled, named, unlabelled.unionByName(documents([(50, "ein Haus am Fluss")], lang="de"))):
+        assert keep(spark, docs.unionByName(documents([(99, "12 34")])), "").count() == docs.count()
