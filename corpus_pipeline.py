@@ -26,9 +26,10 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus' own labels teach; those without any letters go."""
+    """Documents that are text in some language, told by the corpus' own labels where it has any; those without any
+    letters, null and empty ones among them, go."""
     found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("has_letters")).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
