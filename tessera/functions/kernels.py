@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 from tessera.functions import wkb as W
+from tessera.functions.sweep import touching_boxes
 
 
 def _edges(rings, closed: bool):
@@ -44,6 +45,18 @@ def classify_points(px: np.ndarray, py: np.ndarray, edges: np.ndarray, tol: floa
     """Even-odd class of many points against an edge set: 2 inside, 1 within ``tol`` of an edge, 0 outside."""
     if not len(px):
         return np.zeros(0, dtype=np.int8)
+    if len(px) > 128:
+        # points of similar height together: only edges that reach their height can hold them or cross their ray
+        low, high = np.minimum(edges[:, 1], edges[:, 3]) - tol, np.maximum(edges[:, 1], edges[:, 3]) + tol
+        by_low = np.argsort(low)
+        lows, tallest = low[by_low], (high - low).max(initial=0)
+        order, out = np.argsort(py), np.zeros(len(px), dtype=np.int8)
+        for start in range(0, len(px), 128):
+            mine = order[start:start + 128]
+            bottom, top = py[mine[0]], py[mine[-1]]
+            near = by_low[np.searchsorted(lows, bottom - tallest):np.searchsorted(lows, top, side="right")]
+            out[mine] = classify_points(px[mine], py[mine], edges[near[high[near] >= bottom]], tol)
+        return out
     x1, y1, x2, y2 = (edges[:, k][None, :] for k in range(4))
     X, Y = px[:, None], py[:, None]
     dx, dy = x2 - x1, y2 - y1
@@ -68,8 +81,17 @@ def _split_params(ea: np.ndarray, eb: np.ndarray, tol: float):
     ay0, ay1 = np.minimum(ea[:, 1], ea[:, 3]), np.maximum(ea[:, 1], ea[:, 3])
     bx0, bx1 = np.minimum(eb[:, 0], eb[:, 2]), np.maximum(eb[:, 0], eb[:, 2])
     by0, by1 = np.minimum(eb[:, 1], eb[:, 3]), np.maximum(eb[:, 1], eb[:, 3])
-    i, j = np.nonzero((ax0[:, None] <= bx1[None, :] + tol) & (bx0[None, :] <= ax1[:, None] + tol)
-                      & (ay0[:, None] <= by1[None, :] + tol) & (by0[None, :] <= ay1[:, None] + tol))
+    if na * nb <= 1 << 16:
+        i, j = np.nonzero((ax0[:, None] <= bx1[None, :] + tol) & (bx0[None, :] <= ax1[:, None] + tol)
+                          & (ay0[:, None] <= by1[None, :] + tol) & (by0[None, :] <= ay1[:, None] + tol))
+    else:
+        low = np.column_stack([np.concatenate([ax0, bx0]), np.concatenate([ay0, by0])]) - tol
+        high = np.column_stack([np.concatenate([ax1, bx1]), np.concatenate([ay1, by1])]) + tol
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for p, q in touching_boxes(low, high):
+            apart = (p < na) != (q < na)
+            found.append(np.stack([np.minimum(p, q)[apart], np.maximum(p, q)[apart] - na]))
+        i, j = np.unique(np.concatenate(found, axis=1), axis=1)
     if not len(i):
         return sa, sb, False
     p, r = ea[i, :2], ea[i, 2:] - ea[i, :2]

@@ -13,6 +13,8 @@ import struct
 
 import numpy as np
 
+from tessera.functions.sweep import touching_boxes
+
 # WKB geometry type codes of the 2-D simple features (ISO 19125).
 TYPE_NAMES = {
     1: "POINT",
@@ -378,21 +380,13 @@ def ring_self_intersects(ring: np.ndarray) -> bool:
     nonzero = (np.abs(ab).sum(axis=1) > 0) & (np.abs(bc).sum(axis=1) > 0)
     if np.any((cross == 0) & (dot < 0) & nonzero):
         return True
-    i, j = np.triu_indices(m, k=2)
-    keep = ~((i == 0) & (j == m - 1))
-    i, j = i[keep], j[keep]
-    if not len(i):
-        return False
-    # bounding-box prune before the exact test
-    bx = (np.maximum(np.minimum(a[i, 0], b[i, 0]), np.minimum(a[j, 0], b[j, 0]))
-          <= np.minimum(np.maximum(a[i, 0], b[i, 0]), np.maximum(a[j, 0], b[j, 0])))
-    by = (np.maximum(np.minimum(a[i, 1], b[i, 1]), np.minimum(a[j, 1], b[j, 1]))
-          <= np.minimum(np.maximum(a[i, 1], b[i, 1]), np.maximum(a[j, 1], b[j, 1])))
-    sel = bx & by
-    if not sel.any():
-        return False
-    i, j = i[sel], j[sel]
-    return bool(_segments_touch(a[i], b[i], a[j], b[j]).any())
+    for i, j in touching_boxes(np.minimum(a, b), np.maximum(a, b)):
+        i, j = np.minimum(i, j), np.maximum(i, j)
+        apart = (j - i > 1) & ~((i == 0) & (j == m - 1))
+        i, j = i[apart], j[apart]
+        if len(i) and _segments_touch(a[i], b[i], a[j], b[j]).any():
+            return True
+    return False
 
 
 def validity_reason(kind: str, parts):

@@ -30,7 +30,7 @@ def base_state(base: DataFrame, key: str = "parcel_id") -> DataFrame:
 
 def last_changes(changes: DataFrame, max_sequence=None, max_committed_at=None, key: str = "parcel_id") -> DataFrame:
     """The last change per key within the cut-off: op, values, sequence and commit time."""
-    c = normalized_changes(changes)
+    c = changes.withColumn("op", F.lower(F.trim("op")))  # copies of a change don't alter which is the last
     if max_sequence is not None:
         c = c.where(F.col("sequence_number") <= F.lit(max_sequence))
     if max_committed_at is not None:

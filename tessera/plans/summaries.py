@@ -49,9 +49,9 @@ def road_length_by_class(spark: SparkSession, folder: str) -> DataFrame:
     r = with_shape(r.select("road_id", "road_class", "geometry")).where(F.col("shape.kind").isNotNull()
                                                                          & F.col("shape.status").isNull())
     mx, my = project_shape_sql("shape")
-    length = F.expr(f"""aggregate(sequence(1, greatest(size(shape.xs) - 1, 1)), 0.0D, (acc, i) ->
-        acc + IF(i < size(shape.xs) AND shape.rid[i] = shape.rid[i - 1],
-                 hypot(({mx})[i] - ({mx})[i - 1], ({my})[i] - ({my})[i - 1]), 0.0D))""")
+    r = r.select("road_class", F.col("shape.rid").alias("rid"), F.expr(mx).alias("mx"), F.expr(my).alias("my"))
+    length = F.expr("""aggregate(sequence(1, greatest(size(mx) - 1, 1)), 0.0D, (acc, i) ->
+        acc + IF(i < size(mx) AND rid[i] = rid[i - 1], hypot(mx[i] - mx[i - 1], my[i] - my[i - 1]), 0.0D))""")
     return (r.withColumn("length_m", length).groupBy(norm_text("road_class").alias("road_class"))
             .agg(F.count(F.lit(1)).alias("n_roads"), F.sum("length_m").alias("length_m")))
 

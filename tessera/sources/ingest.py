@@ -220,9 +220,12 @@ def clean_pings(pings: DataFrame) -> DataFrame:
 
 
 def write_clean_pings(pings: DataFrame, out_folder: str, mode: str = "errorifexists") -> None:
-    """Write clean pings partitioned by event_date and the quarantine (ping_id, reason)."""
+    """Write clean pings partitioned by event_date and the quarantine (ping_id, reason).
+
+    Each date goes to a few tasks, not to all of them, so that it has few files; adaptive execution splits dates
+    that are too large for one and joins small ones."""
     c = classify_pings(pings).checkpoint()
     base = out_folder.rstrip("/")
-    c.where(F.col("reason").isNull()).select(*CLEAN_PING_COLUMNS) \
+    c.where(F.col("reason").isNull()).select(*CLEAN_PING_COLUMNS).hint("rebalance", "event_date") \
         .write.mode(mode).partitionBy("event_date").parquet(f"{base}/clean")
     c.where(F.col("reason").isNotNull()).select("ping_id", "reason").write.mode(mode).parquet(f"{base}/quarantine")

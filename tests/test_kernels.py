@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tessera.functions import wkb as W
 from tessera.functions.kernels import polygon_area, relate_rings
+from tessera.functions.sweep import touching_boxes
 
 
 def sq(x0, y0, x1, y1, cw=False):
@@ -69,3 +71,24 @@ def test_line_crosses_polygon():
     assert not rel(along, sq(0, 0, 1, 1), a_is_line=True)["crosses"]
     inside = np.array([[0.2, 0.5], [0.8, 0.5]])
     assert not rel(inside, sq(0, 0, 1, 1), a_is_line=True)["crosses"]
+
+
+def test_ring_of_many_vertices():
+    """Work grows with the edges that come near each other, not with all pairs of edges."""
+    angle = 2 * np.pi * np.arange(100_000) / 100_000
+    radius = 1 + 0.1 * np.sin(50 * angle)
+    ring = np.column_stack([radius * np.cos(angle), radius * np.sin(angle)])
+    ring = np.vstack([ring, ring[:1]])
+    assert W.validity_reason("POLYGON", [[ring]]) is None
+    found = relate_rings([ring], [ring + [0.5, 0]], want_area=True)
+    assert found["overlaps"] and not found["touches"]
+    assert found["inter_area"] == pytest.approx(relate_rings([ring[::50]], [ring[::50] + [0.5, 0]], want_area=True)["inter_area"], rel=1e-2)
+
+
+@pytest.mark.parametrize("count", [1, 2, 40, 300])
+def test_touching_boxes_equal_all_pairs(count):
+    rng = np.random.default_rng(count)
+    low = rng.integers(0, 30, (count, 2)).astype(float)
+    high = low + rng.integers(0, 6, (count, 2))
+    got = {(min(i, j), max(i, j)) for a, b in touching_boxes(low, high) for i, j in zip(a.tolist(), b.tolist(), strict=True)}
+    assert got == {(i, j) for i in range(count) for j in range(i + 1, count) if (low[i] <= high[j]).all() and (low[j] <= high[i]).all()}

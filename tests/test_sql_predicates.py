@@ -109,3 +109,22 @@ def test_aggregates_in_sql(spark):
     assert got["a"]["wkt"].replace(", ", ",") == "POLYGON ((0 -1,9 -1,9 6,0 6,0 -1))"
     assert (got["b"]["n"], got["b"]["kind"], got["b"]["area"], got["b"]["boxes"]) == (3, "MULTIPOLYGON", pytest.approx(1), pytest.approx(2))
     assert (got["c"]["n"], got["c"]["box"], got["c"]["area"], got["c"]["quoted"]) == (1, None, None, ") ST_Extent(")
+
+
+@pytest.mark.parametrize("a, b, expected", [
+    ("LINESTRING(0 0, 2 0)", "LINESTRING(1 -1, 1 1)", (False, False, True)),
+    ("LINESTRING(0 0, 2 0)", "LINESTRING(2 0, 3 1)", (True, False, False)),
+    ("LINESTRING(0 0, 2 0)", "LINESTRING(1 0, 3 0)", (False, True, False)),
+    ("LINESTRING(0 0, 2 0)", "LINESTRING(0 1, 2 1)", (False, False, False)),
+    ("POINT(0 0)", "LINESTRING(0 0, 2 0)", (True, False, False)),
+    ("POINT(1 0)", "LINESTRING(0 0, 2 0)", (False, False, False)),
+    ("POINT(1 0)", "POLYGON((0 0, 2 0, 2 2, 0 0))", (True, False, False)),
+    ("POINT(1.5 1)", "POLYGON((0 0, 2 0, 2 2, 0 0))", (False, False, False)),
+    ("POINT(1 1)", "POINT(1 1)", (False, False, False)),
+])
+def test_relations_of_lines_and_points(spark, a, b, expected):
+    register_spatial_functions(spark)
+    for left, right in ((a, b), (b, a)):
+        row = spark.sql(f"""SELECT ST_Touches(a, b), ST_Overlaps(a, b), ST_Crosses(a, b)
+                            FROM (SELECT ST_GeomFromText('{left}') AS a, ST_GeomFromText('{right}') AS b)""").first()
+        assert tuple(row) == expected

@@ -14,6 +14,7 @@ from tessera.functions.geometry import inverse_point, merc_point
 from tessera.functions.line_relation import line_relation
 from tessera.functions.sql import expand_aggregates, register_spatial_functions
 from tessera.operators.changelog import history_as_of, state_as_of
+from tessera.operators.proximity import nearest_features, pairs_within
 from tessera.plans import buffers, cadastre, curated, pings, roads, sql_reports, surroundings
 
 X, Y = merc_point(-97.65, 30.27)
@@ -120,6 +121,28 @@ def test_features_near_point(spark, town):
     assert got["parcels", 50] == pytest.approx(200, abs=1e-3) and got["buildings", 3] == pytest.approx(0, abs=1e-6)
 
 
+def test_pairs_within_a_distance(spark, town):
+    folder, rows = town
+    roads_and_houses = [(k, g) for k, _, g in rows["roads"]] + [(100 + k, g) for k, g in rows["buildings"]]
+    left = spark.createDataFrame(rows["parcels"], "parcel_id long, geometry binary")
+    right = spark.createDataFrame(roads_and_houses, "other_id long, other binary")
+    shapes = [[(k, s) for k, g in side if (s := flat(g))] for side in (rows["parcels"], roads_and_houses)]
+    expected = sorted((a, b, pytest.approx(d, abs=1e-6)) for a, s in shapes[0] for b, t in shapes[1] if (d := distance(s, t[1])) <= 120)
+    got = pairs_within(left, right, "geometry", "other", 120.0).select("parcel_id", "other_id", "distance_meters").collect()
+    assert sorted(map(tuple, got)) == expected
+    swapped = pairs_within(right, left, "other", "geometry", 120.0)
+    assert swapped.count() == len(expected)
+
+
+def test_nearest_features(spark, town):
+    folder, rows = town
+    here = np.array([X, Y])
+    table = spark.createDataFrame(rows["parcels"], "parcel_id long, geometry binary")
+    near = sorted((distance(s, [(here, here)]), k) for k, g in rows["parcels"] if (s := flat(g)))[:7]
+    got = nearest_features(table, -97.65, 30.27, 7, order="parcel_id").collect()
+    assert [(r.distance_meters, r.parcel_id) for r in got] == [(pytest.approx(d, abs=1e-6), k) for d, k in near]
+
+
 def test_parcel_road_access(spark, town):
     folder, rows = town
     shapes = {key: (kind.strip().lower(), flat(buf)) for key, kind, buf in rows["roads"]}
