@@ -9,13 +9,15 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tessera.functions import overlay
 from tessera.functions import wkb as W
 from tessera.functions.geometry import inverse_point, merc_point
 from tessera.functions.line_relation import line_relation
 from tessera.functions.sql import expand_aggregates, register_spatial_functions
 from tessera.operators.changelog import history_as_of, state_as_of
 from tessera.operators.proximity import nearest_features, pairs_within
-from tessera.plans import buffers, cadastre, curated, pings, roads, sql_reports, surroundings
+from tessera.operators.repair import repair_polygons
+from tessera.plans import buffers, cadastre, curated, parcels, pings, roads, sql_reports, surroundings
 
 X, Y = merc_point(-97.65, 30.27)
 
@@ -316,7 +318,7 @@ def test_curated_tables_can_be_refreshed_again(spark, sf001):
 
 def test_site_report(spark, sf001):
     got = {r.upload_id: r for r in surroundings.site_report(spark, sf001).collect()}
-    parcels = [(r.parcel_id, flat(r.geometry)) for r in cadastre.current_parcels(spark, sf001).collect()]
+    plots = [(r.parcel_id, flat(r.geometry)) for r in cadastre.current_parcels(spark, sf001).collect()]
     zones = {r.zone_id: flat(r.geometry) for r in spark.read.parquet(f"{sf001}/zones.parquet").collect()}
     lines = {r.road_id: flat(r.geometry) for r in spark.read.parquet(f"{sf001}/roads.parquet").collect()}
     curated.refresh_curated_tables(spark, sf001, "sites")
@@ -325,9 +327,57 @@ def test_site_report(spark, sf001):
     assert set(got) == set(uploads) and got
     for upload, spot in list(uploads.items())[:40]:
         r = got[upload]
-        assert r.parcel_id == min((k for k, s in parcels if s and distance(s, spot) < 1e-7), default=None)
+        assert r.parcel_id == min((k for k, s in plots if s and distance(s, spot) < 1e-7), default=None)
         assert r.zone_ids == sorted(k for k, s in zones.items() if s and distance(s, spot) < 1e-7)
         near = {k: distance(s, spot) for k, s in lines.items() if s}
         assert r.road_distance_m == pytest.approx(min(near.values()), abs=1e-6)
         assert r.road_id == min(k for k, d in near.items() if d <= min(near.values()) + 0.001)
         assert r.n_buildings == sum(distance(s, spot) <= 500 for s in houses if s)
+
+
+def test_repaired_polygons(spark):
+    bow_tie = [(0, 0), (4, 4), (4, 0), (0, 4), (0, 0)]
+    ring, hole = [(0, 0), (6, 0), (6, 6), (0, 6), (0, 0)], [(1, 1), (2, 1), (2, 2), (1, 2), (1, 1)]
+    shapes = {  # status, area in square degrees, parts, rings
+        "valid": (("POLYGON", [[ring, hole]]), ("kept", 35, 1, 2)),
+        "turned": (("POLYGON", [[ring[::-1], hole]]), ("kept", 35, 1, 2)),
+        "two": (("MULTIPOLYGON", [[hole], [[(2, 2), (3, 2), (3, 3), (2, 2)]]]), ("kept", 1.5, 2, 2)),
+        "open": (("POLYGON", [[ring[:-1]]]), ("repaired", 36, 1, 1)),
+        "bow tie": (("POLYGON", [[bow_tie]]), ("repaired", 8, 2, 2)),
+        "hole outside": (("POLYGON", [[hole, [(3, 3), (4, 3), (4, 4), (3, 3)]]]), ("repaired", 1.5, 2, 2)),
+        "overlapping parts": (("MULTIPOLYGON", [[ring], [hole]]), ("repaired", 35, 1, 2)),
+        "cut in two": (("POLYGON", [[ring, [(3, 0), (4, 3), (3, 6), (2, 3), (3, 0)]]]), ("repaired", 30, 2, 2)),
+        "no land": (("POLYGON", [[[(0, 0), (1, 1), (0, 0), (0, 0)]]]), ("lost", None, 0, 0)),
+        "endless": (("POLYGON", [[[(0, 0), (1, np.inf), (1, 0), (0, 0)]]]), ("lost", None, 0, 0)),
+    }
+    rows = [(n, W.encode_wkb(kind, [[np.array(r, dtype=float) for r in part] for part in parts])) for n, ((kind, parts), _) in shapes.items()]
+    table = repair_polygons(spark.createDataFrame([*rows, ("null", None), ("junk", b"junk")], "name string, geometry binary")).cache()
+    got = {r.name: r for r in table.collect()}
+    stored = dict(rows)
+    for name, (_, (status, size, parts, rings)) in shapes.items():
+        assert got[name].status == status
+        if size is not None:
+            found = W.decode_wkb(got[name].geometry)[1]
+            assert (len(found), sum(map(len, found))) == (parts, rings)
+            assert overlay.area(overlay.region([r for p in found for r in p])) == pytest.approx(size)
+            assert status != "kept" or bytes(got[name].geometry) == stored[name]
+    assert {got[n].status for n in ("null", "junk")} == {"lost"}
+    again = {r.name: r for r in repair_polygons(table.select("name", "geometry").where("geometry is not null")).collect()}
+    assert all(r.status == "kept" and r.geometry == got[n].geometry for n, r in again.items())
+
+
+def test_cadastre_coverage(spark, town, tmp_path):
+    folder, rows = town
+    stamp = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    columns = "apn string, land_use string, assessed_value double, year_built int"
+    land = [(1, (-100, -100, 60)), (2, (-70, -100, 60)), (3, (-1400, -1400, 10))]
+    spark.createDataFrame([(i, None, None, None, None, geometry("POLYGON", [square(*s)]), stamp) for i, s in land],
+                          f"parcel_id long, {columns}, geometry binary, recorded_at timestamp").write.parquet(f"{tmp_path}/parcels.parquet")
+    changes = [(3, 7, 2, stamp, "delete", None, None, None, None, None)]
+    spark.createDataFrame(changes, f"parcel_id long, snapshot_id long, sequence_number long, committed_at timestamp, op string, {columns}, geometry binary") \
+        .write.parquet(f"{tmp_path}/parcel_changes.parquet")
+    spark.read.parquet(f"{folder}/zones.parquet").write.parquet(f"{tmp_path}/zones.parquet")
+    got = {r.zone_id: tuple(r)[1:] for r in parcels.cadastre_coverage(spark, str(tmp_path)).collect()}
+    # both parcels lie in zone 1 from x = -100 to -10 and share half of each
+    assert got == {1: (pytest.approx(1500 ** 2), pytest.approx(5400), pytest.approx(3600)), 2: (pytest.approx(300 ** 2), 0, 0),
+                   3: (pytest.approx(1500 ** 2), 0, 0), 4: (pytest.approx(2500), 0, 0)}
