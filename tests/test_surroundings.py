@@ -381,3 +381,52 @@ def test_cadastre_coverage(spark, town, tmp_path):
     # both parcels lie in zone 1 from x = -100 to -10 and share half of each
     assert got == {1: (pytest.approx(1500 ** 2), pytest.approx(5400), pytest.approx(3600)), 2: (pytest.approx(300 ** 2), 0, 0),
                    3: (pytest.approx(1500 ** 2), 0, 0), 4: (pytest.approx(2500), 0, 0)}
+
+
+@pytest.fixture(scope="module")
+def trails(spark, tmp_path_factory):
+    """Made-up pings of 40 devices, most of them in one street, some at the poles, repeated and unusable ones too."""
+    rng = np.random.default_rng(9)
+    start, rows = datetime(2026, 3, 1, 20, tzinfo=timezone.utc), []
+    for i in range(1500):
+        reach = 400 if i % 3 else 40_000
+        place = inverse_point(X + rng.normal(0, reach), Y + rng.normal(0, reach))
+        rows.append((i, int(rng.integers(40)), start + timedelta(seconds=int(rng.integers(0, 40_000))), *place))
+    rows += [(2000 + i, i, start, 10.0, 90.0 if i % 2 else -90.0) for i in range(24)] + [(3000, 1, start, None, 1.0), (3001, 2, start, 0.0, 0.0)]
+    folder = tmp_path_factory.mktemp("trails")
+    table = [(i, d, ts, ts, x, y, "gps", 1.0) for i, d, ts, x, y in rows]
+    spark.createDataFrame(table + table[:100], "ping_id long, device_id long, ts timestamp, received_at timestamp, lon double, lat double, "
+                          "provider string, speed_kmh double").write.parquet(f"{folder}/pings.parquet")
+    return str(folder), rows[:-2]
+
+
+def test_device_encounters(spark, trails):
+    folder, rows = trails
+    places = [(d, ts, merc_point(x, y)) for _, d, ts, x, y in rows if y > -90]  # the south pole has no y
+    met = defaultdict(list)
+    for d, ts, p in places:
+        for e, other, q in places:
+            if d < e and abs((ts - other).total_seconds()) <= 1800 and math.dist(p, q) <= 250:
+                met[d, e].append((math.dist(p, q), min(ts, other), max(ts, other)))
+    got = {tuple(r)[:2]: (r.n_meetings, r.first_ts.timestamp(), r.last_ts.timestamp(), r.min_distance_m)
+           for r in pings.device_encounters(spark, folder).collect()}
+    assert got == {k: (len(v), min(m[1] for m in v).timestamp(), max(m[2] for m in v).timestamp(), pytest.approx(min(v)[0], abs=1e-6)) for k, v in met.items()}
+
+
+def test_anonymous_density(spark, trails):
+    folder, rows = trails
+    half = math.pi * 6378137
+    left = []
+    for _, device, _, lon, lat in rows:
+        y = math.inf if lat == 90 else -math.inf if lat == -90 else merc_point(lon, lat)[1]
+        left.append((device, merc_point(lon, 0)[0], y))
+    expected = set()
+    for zoom in range(18, -1, -1):
+        pools = defaultdict(list)
+        for ping in left:
+            tile = (min(max(v * 2 ** zoom / (2 * half), 0), 2 ** zoom - 1) for v in (ping[1] + half, half - ping[2]))
+            pools[tuple(map(math.floor, tile))].append(ping)
+        left = [p for pool in pools.values() if len({q[0] for q in pool}) < 10 for p in pool]
+        expected |= {(zoom, *tile, len(pool), len({q[0] for q in pool})) for tile, pool in pools.items() if len({q[0] for q in pool}) >= 10}
+    assert len({r[0] for r in expected}) > 3
+    assert {tuple(r) for r in pings.anonymous_density(spark, folder).collect()} == expected
