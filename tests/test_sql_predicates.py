@@ -11,15 +11,15 @@ from tessera.session import spread
 SQUARE, INNER = "POLYGON((0 0, 4 0, 4 4, 0 4, 0 0))", "POLYGON((1 1, 2 1, 2 2, 1 2, 1 1))"
 # left, right, intersects, left contains right, touches, crosses
 PAIRS = [
-    ("POINT(1 1)", "POINT(1 1)", True, True, None, None),
-    ("POINT(1 1)", "POINT(1 2)", False, False, None, None),
-    (SQUARE, "POINT(1 1)", True, True, None, None),
-    (SQUARE, "POINT(4 1)", True, False, None, None),
-    ("LINESTRING(0 0, 4 4)", "POINT(1 1)", True, True, None, None),
-    ("LINESTRING(0 0, 4 4)", "POINT(4 4)", True, False, None, None),
-    ("LINESTRING(0 0, 4 4)", "LINESTRING(0 4, 4 0)", True, False, None, None),
-    ("LINESTRING(0 0, 4 4)", "LINESTRING(1 1, 2 2)", True, True, None, None),
-    ("LINESTRING(0 0, 4 4)", "LINESTRING(5 0, 6 0)", False, False, None, None),
+    ("POINT(1 1)", "POINT(1 1)", True, True, False, False),
+    ("POINT(1 1)", "POINT(1 2)", False, False, False, False),
+    (SQUARE, "POINT(1 1)", True, True, False, False),
+    (SQUARE, "POINT(4 1)", True, False, True, False),
+    ("LINESTRING(0 0, 4 4)", "POINT(1 1)", True, True, False, False),
+    ("LINESTRING(0 0, 4 4)", "POINT(4 4)", True, False, True, False),
+    ("LINESTRING(0 0, 4 4)", "LINESTRING(0 4, 4 0)", True, False, False, True),
+    ("LINESTRING(0 0, 4 4)", "LINESTRING(1 1, 2 2)", True, True, False, False),
+    ("LINESTRING(0 0, 4 4)", "LINESTRING(5 0, 6 0)", False, False, False, False),
     (SQUARE, "LINESTRING(1 1, 2 3)", True, True, False, False),
     (SQUARE, "LINESTRING(1 1, 9 1)", True, False, False, True),
     (SQUARE, "LINESTRING(4 1, 9 1)", True, False, True, False),
