@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import wkb as W
 from tessera.functions.geometry import inverse_point, merc_point, merc_x, merc_y, pip_sql
 from tessera.functions.literals import literal_parts, literal_shape
 
@@ -13,8 +14,8 @@ def points_in_literal(df: DataFrame, lon: str, lat: str, wkt: str, mode: str = "
     """Rows whose point lies in the literal polygon: strictly inside (``interior``) or inside or on an
     edge (``region``). The polygon's box is checked first as plain comparisons that Spark can push
     toward the scan; the exact even-odd test runs only on rows inside the box."""
-    kind, parts = literal_parts(wkt)
-    q = df.withColumn("_q", literal_shape(wkt))
+    x0, y0, x1, y1 = W.bbox(literal_parts(wkt)[1])
+    q = df.where(F.col(lon).between(x0, x1) & F.col(lat).between(y0, y1)).withColumn("_q", literal_shape(wkt))
     code = F.expr(pip_sql("_q", lon, lat))
     cond = code == 2 if mode == "interior" else code >= 1
     return q.where(cond).drop("_q")

@@ -12,13 +12,3 @@ RAW_NAMESPACE = "raw"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Catalyst pushes filters and column pruning into the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def lakehouse(spark: SparkSession, folder: str, names=LAKEHOUSE_TABLES) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
-def register_views(spark: SparkSession, folder: str, names=LAKEHOUSE_TABLES) -> None:
-    """Register each table as a temporary view under its own name, for SQL."""
-    for n in names:
-        read_table(spark, folder, n).createOrReplaceTempView(n)
