@@ -7,7 +7,7 @@ import pytest
 from tessera.functions import wkb as W
 from tessera.functions.sql import point_in_rings
 from tessera.functions.geometry import shape
-from tessera.operators.spatial_join import points_in_polygons
+from tessera.operators.spatial_join import box_levels, box_pairs, points_in_polygons
 
 
 def _sq(x0, y0, x1, y1):
@@ -75,3 +75,22 @@ def test_repeated_polygon_rows_multiply(spark):
     polys = spark.createDataFrame([(1, POLYS[0][1]), (1, POLYS[0][1])], "poly long, g binary") \
         .withColumn("shape", shape("g"))
     assert points_in_polygons(pts, "x", "y", polys, "shape").count() == 2
+
+
+def test_boxes_of_all_sizes_meet_once(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for i in range(400):
+        x, y = rng.uniform(-50, 50, 2)
+        w, h = 2.0 ** rng.uniform(-4, 6, 2)
+        rows.append((i, float(x), float(y), float(x + w), float(y + h)))
+    left = spark.createDataFrame(rows[:200], "a long, ax0 double, ay0 double, ax1 double, ay1 double")
+    right = spark.createDataFrame(rows[200:], "b long, bx0 double, by0 double, bx1 double, by1 double")
+    sides = (left, ("ax0", "ay0", "ax1", "ay1")), (right, ("bx0", "by0", "bx1", "by1"))
+    expected = sorted((a[0], b[0]) for a in rows[:200] for b in rows[200:]
+                      if a[1] - 1 <= b[3] and b[1] <= a[3] + 1 and a[2] - 1 <= b[4] and b[2] <= a[4] + 1)
+    levels = box_levels(sides, 0.25)
+    assert len(levels) > 3
+    for some in (levels, levels[:2], (0,)):
+        pairs = box_pairs(left, right, sides[0][1], sides[1][1], 0.25 if len(some) > 1 else 8.0, 1.0, levels=some)
+        assert sorted((r.a, r.b) for r in pairs.collect()) == expected
