@@ -3,6 +3,7 @@ points on edges and vertices, holes, multipolygons and null or broken geometries
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import wkb as W
 from tessera.functions.sql import point_in_rings
@@ -94,3 +95,11 @@ def test_boxes_of_all_sizes_meet_once(spark):
     for some in (levels, levels[:2], (0,)):
         pairs = box_pairs(left, right, sides[0][1], sides[1][1], 0.25 if len(some) > 1 else 8.0, 1.0, levels=some)
         assert sorted((r.a, r.b) for r in pairs.collect()) == expected
+
+
+def test_index_of_many_polygons_is_not_broadcast(spark):
+    """20,000 polygons are small as they are, but not their cells with the edges of each."""
+    polys = spark.range(20_000).select(F.col("id").alias("p"), F.lit(POLYS[0][1]).alias("g")).withColumn("shape", shape("g")).drop("g")
+    points = spark.createDataFrame([(1, 0.5, 0.5)], "id long, x double, y double")
+    plan = points_in_polygons(points, "x", "y", polys)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
