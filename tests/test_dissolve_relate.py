@@ -93,3 +93,11 @@ def test_pairs_are_related_once_and_after_they_are_spread(spark):
     related = relate_join(one, other, "ga", "gb", with_area=True).where("rel.inter_area > 0").select("rel.inter_area")
     plan = related._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Repartition")
+
+
+def test_a_long_line_is_only_related_to_what_its_edges_come_near(spark):
+    squares = [(10 * i + j, W.polygon_wkb([np.array([(i, j), (i + 0.9, j), (i + 0.9, j + 0.9), (i, j + 0.9), (i, j)], dtype=float)]))
+               for i in range(10) for j in range(10)]
+    line = W.encode_wkb("LINESTRING", [[np.column_stack([np.linspace(-1, 11, 49)] * 2)]])
+    pairs = relate_join(spark.createDataFrame([(1, line)], "a long, ga binary"), spark.createDataFrame(squares, "b long, gb binary"), "ga", "gb").collect()
+    assert sorted(r.b for r in pairs if r.rel.crosses) == [11 * i for i in range(10)] and len(pairs) < 30
