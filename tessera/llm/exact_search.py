@@ -93,7 +93,8 @@ def nearest_exact(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
                                          np.frombuffer(data).reshape(-1, size), rows, k, floor)
                 yield pd.DataFrame({"query_id": own[q], "vec_id": rows[r], "score": score})
 
-    found = (left.join(right, ["size", "group"]).select("size", "query_ids", "queries", "ids", "data")
+    # the optimizer doesn't know that queries are repeated for every group, and might broadcast all these copies
+    found = (left.join(right.hint("merge"), ["size", "group"]).select("size", "query_ids", "queries", "ids", "data")
              .mapInPandas(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

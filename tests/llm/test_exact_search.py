@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.llm.exact_search import exact_neighbours, segment_statistics
+from tessera.llm.exact_search import exact_neighbours, nearest_exact, segment_statistics
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -48,3 +49,10 @@ def test_large_scores_are_exact(spark, folder_of):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
     assert sorted(map(tuple, exact_neighbours(spark, folder_of(embeddings=table)).collect())) == sorted(expected)
+
+
+def test_queries_are_not_broadcast(spark):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(sin(id), cos(id), 1.0D) AS vector")
+    found = nearest_exact(vectors, F.col("vec_id") % 20 == 0)
+    assert len(found.collect()) == 15 * 5
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
