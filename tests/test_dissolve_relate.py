@@ -101,3 +101,21 @@ def test_a_long_line_is_only_related_to_what_its_edges_come_near(spark):
     line = W.encode_wkb("LINESTRING", [[np.column_stack([np.linspace(-1, 11, 49)] * 2)]])
     pairs = relate_join(spark.createDataFrame([(1, line)], "a long, ga binary"), spark.createDataFrame(squares, "b long, gb binary"), "ga", "gb").collect()
     assert sorted(r.b for r in pairs if r.rel.crosses) == [11 * i for i in range(10)] and len(pairs) < 30
+
+
+def _squares(spark, name, n):
+    """``n`` unit squares in a row, each apart from the next."""
+    corners = np.array([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)], dtype=float)
+    rows = [(i, bytearray(W.polygon_wkb([corners + (2 * i, 0)]))) for i in range(n)]
+    return spark.createDataFrame(rows, f"{name} long, geom_{name} binary")
+
+
+def _relate_plan(spark, left, right, **options):
+    pairs = relate_join(_squares(spark, "a", left), _squares(spark, "b", right), "geom_a", "geom_b", **options)
+    found = pairs.where("rel.intersects").select("a", "b")
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(min(left, right))]
+    return found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_many_geometries_are_not_broadcast(spark):
+    assert "BroadcastExchange" not in _relate_plan(spark, 10_500, 10_500)
