@@ -119,3 +119,8 @@ def _relate_plan(spark, left, right, **options):
 
 def test_many_geometries_are_not_broadcast(spark):
     assert "BroadcastExchange" not in _relate_plan(spark, 10_500, 10_500)
+
+
+def test_many_areas_are_not_broadcast(spark):
+    plan = _relate_plan(spark, 10_500, 5, with_area=True)
+    assert plan.count(" BroadcastExchange") == 1  # the five alone
