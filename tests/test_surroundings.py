@@ -17,6 +17,7 @@ from tessera.functions.sql import expand_aggregates, register_spatial_functions
 from tessera.operators.changelog import history_as_of, state_as_of
 from tessera.operators.proximity import nearest_features, pairs_within
 from tessera.operators.repair import repair_polygons
+from tessera.operators.spatial_join import count_points_within
 from tessera.plans import buffers, cadastre, curated, parcels, pings, roads, sql_reports, surroundings
 
 X, Y = merc_point(-97.65, 30.27)
@@ -430,3 +431,10 @@ def test_anonymous_density(spark, trails):
         expected |= {(zoom, *tile, len(pool), len({q[0] for q in pool})) for tile, pool in pools.items() if len({q[0] for q in pool}) >= 10}
     assert len({r[0] for r in expected}) > 3
     assert {tuple(r) for r in pings.anonymous_density(spark, folder).collect()} == expected
+
+
+def test_cells_around_spots_are_not_broadcast(spark):
+    spots = spark.range(50).selectExpr("id AS spot", "id * 100.0D AS x", "0.0D AS y")
+    near = count_points_within(spots, "spot", spots.select("x", "y"), 250.0)
+    assert {r.spot: r.n for r in near.collect()} == {i: min(i, 2) + min(49 - i, 2) + 1 for i in range(50)}
+    assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
