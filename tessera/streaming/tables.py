@@ -37,7 +37,9 @@ class KeyedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
     def _write(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # a bucket's rows come together first, else every task would write a file into every bucket; large buckets are
+        # split over several tasks
+        (df.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
     def read_all(self) -> DataFrame | None:
