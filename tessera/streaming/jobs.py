@@ -89,7 +89,8 @@ def device_position_stream(stream: DataFrame, table_path: str, checkpoint: str,
     table = KeyedTable(table_path, key=["device_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("device_id", "p.ping_id", "p.ts", "p.lon", "p.lat"))
+        # a merge reads its rows several times, and each time would work out the stream's state anew
+        table.upsert(batch.select("device_id", "p.ping_id", "p.ts", "p.lon", "p.lat").checkpoint())
 
     return (latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -110,7 +111,8 @@ def parcel_change_stream(spark: SparkSession, base: DataFrame, changes_stream: D
     last = c.groupBy("parcel_id").agg(F.max_by(payload, F.col("sequence_number")).alias("c"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("parcel_id", "c.*")
+        # a merge reads its rows several times, and each time would work out the stream's state anew
+        rows = batch.select("parcel_id", "c.*").checkpoint()
         upserts = rows.where(F.col("op") != "delete").select(
             "parcel_id", *C.VALUE_COLUMNS, F.col("sequence_number").alias("last_sequence"),
             F.col("committed_at").alias("updated_at"))
