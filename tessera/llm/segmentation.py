@@ -119,7 +119,8 @@ class Lattice:
         at, after = np.concatenate((at, spelled)), np.concatenate((after, spelled + 1))
         piece, weight = np.concatenate((piece, np.full(len(spelled), -1))), np.concatenate((weight, -12.0 * size))
 
-        order = np.argsort(left[at] * len(text) + at)
+        # stable, so that the sums of a unit don't depend on the others it is learned with
+        order = np.argsort(left[at] * len(text) + at, kind="stable")
         at, after, piece, weight = at[order], after[order], piece[order], weight[order]
         heads = np.flatnonzero(np.diff(at, prepend=-1))
         counts = np.diff(heads, append=len(at))
