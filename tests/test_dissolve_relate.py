@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tessera.functions import overlay
 from tessera.functions import wkb as W
 from tessera.functions.kernels import relate_rings
-from tessera.operators.buffers import disc_components, disc_edges, disc_outlines
+from tessera.operators import buffers
+from tessera.operators.buffers import any_disc_meets, disc_components, disc_edges, disc_outlines
 from tessera.operators.coverage import edges_of
 from tessera.operators.relate import relate_join, valid_geometries
 
@@ -62,6 +63,44 @@ def test_parts_partition_the_area(spark):
                 assert not r["intersects"]
 
 
+def _meet(a, b, d):
+    """Whether discs around two points share one, by the sides of the 32-gon of radius 2d."""
+    middle = 2 * np.pi * (np.arange(32) + 0.5) / 32
+    return ((b[0] - a[0]) * np.cos(middle) + (b[1] - a[1]) * np.sin(middle)).max() <= 2 * d * np.cos(np.pi / 32)
+
+
+def test_groups_of_discs_meet_as_their_members_do():
+    rng = np.random.default_rng(21)
+    for gap in (150, 185, 195, 199, 205):
+        a, b = rng.uniform(0, 40, (50, 2)), rng.uniform(0, 40, (60, 2))
+        b[:, 0] += 40 + gap
+        assert any_disc_meets(a, b, 100.0) == any(_meet(p, q, 100.0) for p in a for q in b)
+
+
+def test_crowded_discs_make_few_links(spark, monkeypatch):
+    """Parts are those of all pairs, but no more links than discs are followed."""
+    rng = np.random.default_rng(22)
+    points = np.vstack([rng.uniform(0, 6000, (250, 2)), rng.normal(2000, 50, (250, 2))])
+    links = []
+
+    def counted(nodes, edges, node="id"):
+        links.append(edges.count())
+        return connected_components(nodes, edges, node)
+
+    connected_components = buffers.connected_components
+    monkeypatch.setattr(buffers, "connected_components", counted)
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "cid long, cx double, cy double")
+    part = {r.id: r.component for r in disc_components(rows, 100.0).collect()}
+    expected = list(range(len(points)))
+    for i, p in enumerate(points):
+        for j in range(i):
+            if expected[i] != expected[j] and _meet(p, points[j], 100.0):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert part == dict(enumerate(expected)) and len(set(expected)) > 20
+    assert sum(links) <= len(points)
+
+
 def test_relate_join_equals_all_pairs(spark, sf001):
     p = valid_geometries(spark.read.parquet(f"{sf001}/parcels.parquet").select("parcel_id", "geometry"))
     left = p.select("parcel_id", F.col("geometry").alias("gl"))
