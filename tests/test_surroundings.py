@@ -414,6 +414,11 @@ def test_device_encounters(spark, trails):
     assert got == {k: (len(v), min(m[1] for m in v).timestamp(), max(m[2] for m in v).timestamp(), pytest.approx(min(v)[0], abs=1e-6)) for k, v in met.items()}
 
 
+def test_pings_reach_few_cells(spark):
+    some = spark.range(4000).selectExpr("timestamp_seconds(1.7e9 + id * 97) AS ts", "id * 71.0D AS x", "id * -53.0D AS y")
+    assert 4000 <= pings.cells_reached(some, 250.0, 1_800_000_000).count() < 8 * 4000
+
+
 def test_anonymous_density(spark, trails):
     folder, rows = trails
     half = math.pi * 6378137
