@@ -6,6 +6,7 @@ import pytest
 from tessera.functions import wkb as W
 from tessera.functions.kernels import polygon_area, relate_rings
 from tessera.functions.sweep import touching_boxes
+from tessera.operators.relate import relation_record, relation_records
 
 
 def sq(x0, y0, x1, y1, cw=False):
@@ -92,3 +93,21 @@ def test_touching_boxes_equal_all_pairs(count):
     high = low + rng.integers(0, 6, (count, 2))
     got = {(min(i, j), max(i, j)) for a, b in touching_boxes(low, high) for i, j in zip(a.tolist(), b.tolist(), strict=True)}
     assert got == {(i, j) for i in range(count) for j in range(i + 1, count) if (low[i] <= high[j]).all() and (low[j] <= high[i]).all()}
+
+
+def _blob(rng, size):
+    """A ring on a coarse grid, so that many share corners and stretches, or now and then a star with many corners."""
+    x, y, w, h = rng.integers(0, 4, 4) + [0, 0, 1, 1]
+    if size == 4:
+        return np.array([(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)], dtype=float)
+    angle = np.linspace(0, 2 * np.pi, size + 1)
+    ring = np.column_stack([x + np.cos(angle) * w, y + np.sin(angle) * h])
+    return np.vstack([ring[:-1], ring[:1]])
+
+
+def test_many_pairs_are_related_like_single_ones():
+    rng = np.random.default_rng(4)
+    shapes = [("POLYGON", [_blob(rng, 4 if i % 5 else 30)]) for i in range(60)] + [("POLYGON", [_blob(rng, 200)]), None, ("POINT", [np.zeros((1, 2))])]
+    shapes += [("LINESTRING", [rng.integers(0, 7, (5, 2)).astype(float)]) for _ in range(10)]
+    pairs = [(a, b) for a in shapes for b in shapes]
+    assert relation_records(*map(list, zip(*pairs))) == [relation_record(a, b, False) for a, b in pairs]
