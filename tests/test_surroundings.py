@@ -18,7 +18,7 @@ from tessera.operators.changelog import history_as_of, state_as_of
 from tessera.operators.proximity import nearest_features, pairs_within
 from tessera.operators.repair import repair_polygons
 from tessera.operators.spatial_join import count_points_within
-from tessera.plans import buffers, cadastre, curated, parcels, pings, roads, sql_reports, surroundings
+from tessera.plans import buffers, cadastre, curated, parcels, pings, roads, sql_reports, summaries, surroundings
 
 X, Y = merc_point(-97.65, 30.27)
 
@@ -419,6 +419,41 @@ def test_pings_reach_few_cells(spark):
     assert 4000 <= pings.cells_reached(some, 250.0, 1_800_000_000).count() < 8 * 4000
 
 
+@pytest.mark.parametrize("gap", [1800, 7200])
+def test_zone_visits(spark, trails, tmp_path, monkeypatch, gap):
+    """Visits go on over midnight, and are found without rounds of linking."""
+    folder, rows = trails
+    zones = {1: (-300, -300, 600), 2: (-2000, -2000, 4000), 3: (-50_000, -50_000, 100_000)}
+    spark.createDataFrame([(i, geometry("POLYGON", [square(*z)])) for i, z in zones.items()], "zone_id long, geometry binary") \
+        .write.parquet(f"{tmp_path}/zones.parquet")
+    spark.read.parquet(f"{folder}/pings.parquet").write.parquet(f"{tmp_path}/pings.parquet")
+    expected = []
+    for zone, (x0, y0, size) in zones.items():
+        last = {}
+        for ping, device, ts, lon, lat in sorted(rows, key=lambda r: (r[2], r[0])):
+            x, y = merc_point(lon, lat) if abs(lat) < 90 else (math.inf, math.inf)
+            if not (0 < x - X - x0 < size and 0 < y - Y - y0 < size):
+                last[device] = None
+            elif last.get(device) and (ts - last[device][3]).total_seconds() <= gap:
+                last[device][3:] = ts, last[device][4] + 1
+            else:
+                last[device] = [device, zone, ts, ts, 1]
+                expected.append(last[device])
+    assert any(v[2].date() < v[3].date() for v in expected) or gap == 1800
+    kind, kept = type(spark.range(1)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *how: kept.append(df) or checkpoint(df, *how))
+    got = [tuple(r) for r in pings.zone_visits(spark, str(tmp_path), gap).collect()]
+    epoch = [(d, z, a.timestamp(), b.timestamp(), n) for d, z, a, b, n in expected]
+    assert sorted((d, z, a.timestamp(), b.timestamp(), n) for d, z, a, b, n in got) == sorted(epoch)
+    assert len(kept) == 1
+    stays = defaultdict(list)
+    for d, z, a, b, n in epoch:
+        stays[d, z].append((b - a, n))
+    dwell = {tuple(r) for r in summaries.device_zone_dwell(spark, str(tmp_path)).collect()} if gap == pings.VISIT_GAP_SECONDS else None
+    assert dwell in (None, {(*k, len(v), sum(t for t, _ in v), sum(n for _, n in v)) for k, v in stays.items()})
+
+
 def test_anonymous_density(spark, trails):
     folder, rows = trails
     half = math.pi * 6378137
