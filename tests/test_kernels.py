@@ -5,6 +5,7 @@ import pytest
 
 from tessera.functions import wkb as W
 from tessera.functions.kernels import polygon_area, relate_rings
+from tessera.functions.line_relation import line_relation, line_relations
 from tessera.functions.sweep import touching_boxes
 from tessera.operators.relate import relation_record, relation_records
 
@@ -111,3 +112,11 @@ def test_many_pairs_are_related_like_single_ones():
     shapes += [("LINESTRING", [rng.integers(0, 7, (5, 2)).astype(float)]) for _ in range(10)]
     pairs = [(a, b) for a in shapes for b in shapes]
     assert relation_records(*map(list, zip(*pairs))) == [relation_record(a, b, False) for a, b in pairs]
+
+
+def test_many_lines_meet_like_single_ones():
+    rng = np.random.default_rng(5)
+    lines = [[rng.integers(0, 6, (4, 2)).astype(float)] for _ in range(40)] + [[rng.random((6, 2)) * 6] for _ in range(40)]
+    lines += [[np.ones((2, 2)), rng.random((3, 2))], [np.ones((1, 2))], [rng.random((300, 2)) * 6], [np.array([[0.0, 0], [6, 6]])]]
+    pairs = [(a, b) for a in lines for b in lines]
+    assert line_relations(*map(list, zip(*pairs))) == [line_relation(a, b) for a, b in pairs]
